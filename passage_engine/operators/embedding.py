@@ -162,6 +162,45 @@ class HttpEmbedder:
         return src.mapInArrow(run, out_schema)
 
 
+class TokenVectorEmbedder:
+    """A trained embedding model given as pretrained token vectors: the mean of a text's token vectors.
+
+    Texts are tokenised like the hashing embedder; each occurrence of a token
+    found in the vocabulary contributes its vector, and the text's vector is
+    their mean (the zero vector when no token is known).  The vocabulary is
+    the table's unambiguous tokens with usable vectors of length ``dim``.
+
+    This is a join, not a per-row model call: token occurrences are
+    equi-joined with the vocabulary (a fixed-size table, broadcast only when
+    Spark's size estimate allows) and summed back per text row.  A text's
+    tokens are bounded by its length, so the per-row regrouping is bounded.
+    """
+
+    def __init__(self, token_vectors: DataFrame, dim: int = 64, name: str = "token-mean"):
+        from passage_engine.operators.stats import token_vocabulary
+
+        self.dim = dim
+        self.model = f"{name}-{dim}"
+        self.vocab = token_vocabulary(token_vectors).filter(F.size("vec") == dim)
+
+    def embed(self, df: DataFrame, text_col: str = "text", vec_col: str = "vec",
+              batch_size: int | None = None) -> DataFrame:
+        base = df.drop(vec_col) if vec_col in df.columns else df
+        keyed = base.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+        occ = keyed.select("_rid", F.explode(tokens(text_col)).alias("token"))
+        found = occ.join(self.vocab, "token")
+        zero = F.array_repeat(F.lit(0.0).cast("double"), self.dim)
+        summed = found.groupBy("_rid").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.aggregate(F.collect_list("vec"), zero,
+                        lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b.cast("double"))).alias("_sum"))
+        mean = F.transform("_sum", lambda x: (x / F.col("_n")).cast("float"))
+        vecs = summed.select("_rid", mean.alias(vec_col))
+        out = keyed.join(vecs, "_rid", "left")
+        empty = F.array_repeat(F.lit(0.0).cast("float"), self.dim)
+        return out.withColumn(vec_col, F.coalesce(F.col(vec_col), empty)).drop("_rid")
+
+
 def embed_chunks(chunks: DataFrame, embedder=None, text_col: str = "text", vec_col: str = "vec",
                  batch_size: int | None = None) -> DataFrame:
     """Embed a text column with the given embedder (hashing by default)."""
@@ -190,4 +229,4 @@ def embed_queries(queries: DataFrame, embedder=None, metric: str = "cosine",
     return out
 
 
-__all__ = ["HashingEmbedder", "HttpEmbedder", "embed_chunks", "embed_queries", "is_zero_or_empty"]
+__all__ = ["HashingEmbedder", "HttpEmbedder", "TokenVectorEmbedder", "embed_chunks", "embed_queries", "is_zero_or_empty"]

@@ -42,17 +42,19 @@ def build_session(master: str | None = None, app_name: str = "passage_engine",
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; set to a temporary folder only in local mode."""
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; jobs need a shared folder for their work tables"
         )
     root = tempfile.mkdtemp(prefix="passage-engine-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_KEY, root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_location(spark: SparkSession, name: str) -> str:
