@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passage_engine.functions.text import collapse_whitespace, jvm_trim
+from passage_engine.session import spread
 from passage_engine.functions.vectors import (
     check_metric,
     dot,
@@ -124,7 +125,7 @@ def similarity_join(queries: DataFrame, index: DataFrame, metric: str = "cosine"
     metric = check_metric(metric)
     carry = carry if carry is not None else ["shard", "doc_id", "chunk_id"]
     extra = query_extra or []
-    idx = _prepare_index(index, metric, carry)
+    idx = _prepare_index(spread(index), metric, carry)
     q = _prepare_queries(queries, query_key, metric, extra)
     out = None
     for block in broadcast_blocks(q, query_key, 4 * dim_hint + 64, max_broadcast_bytes):

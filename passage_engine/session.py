@@ -69,3 +69,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df):
+    """Repartition a table that arrives in fewer partitions than the cluster can run at once.
+
+    A large input read from many files already has enough partitions and is
+    returned unchanged; a small table stored as one row group would otherwise
+    put all the heavy per-row work (chunking, embedding, scoring) in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
