@@ -48,10 +48,12 @@ from passage_engine.sources.records import parse_record_lines
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str, schema=None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``file_glob``, oldest first."""
+    """Stream the Parquet files under ``folder`` (any depth) whose names match ``file_glob``, oldest first."""
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+        schema = (spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true")
+                  .parquet(folder).schema)
+    r = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+         .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(folder)
