@@ -8,9 +8,12 @@ Plan shape, for a query table much smaller than the index:
 2. The distinct query vectors are broadcast, after checking their size; a
    query set above the limit is split into blocks of bounded size, each its
    own broadcast join, so no table grows unchecked on the executors.
-3. Each index row is scored against the queries of its own dimension (an
-   equi-join on the vector length), in the scan's own tasks: the index is
-   never shuffled.
+3. Each index row is scored against the queries of its own dimension in
+   the scan's own tasks (the index is never shuffled).  For ranked search
+   this is :func:`passage_engine.operators.topk.top_candidates`, which
+   scores batches with array arithmetic and lets only each batch's best
+   rows per query leave the task; :func:`similarity_join` returns every
+   scored pair, as an equi-join on the vector length.
 4. A ``row_number`` filter with a literal bound lets Spark keep only the best
    candidates of each query in every task before the exchange (a partial
    window group limit), so only survivors are shuffled.
@@ -32,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passage_engine.functions.text import collapse_whitespace, jvm_trim
+from passage_engine.operators.topk import top_candidates
 from passage_engine.session import spread
 from passage_engine.functions.vectors import (
     check_metric,
@@ -224,8 +228,8 @@ def search_rows(index: DataFrame, queries: DataFrame, metric: str = "cosine",
         requests = queries.select("query_id", F.xxhash64("qvec").alias("_qkey"), F.col("k").alias("_rk"))
     kmax = int(stats["kmax"] or 1)
     idx = index.select("shard", "doc_id", "chunk_id", "vec", snippet("text", snippet_chars).alias("snippet"))
-    scored = similarity_join(distinct, idx, metric, query_key="_qkey", carry=["shard", "doc_id", "chunk_id", "snippet"],
-                             query_extra=["k"], dim_hint=dim_hint, max_broadcast_bytes=max_broadcast_bytes)
+    scored = top_candidates(distinct, idx, metric, query_key="_qkey", carry=["shard", "doc_id", "chunk_id", "snippet"],
+                            max_broadcast_bytes=max_broadcast_bytes)
     order = [F.col("score").desc(), F.col("doc_id").asc(), F.col("chunk_id").asc(), F.col("snippet").asc()]
     best = rank_within(scored, ["_qkey"], F.col("k"), kmax, order)
     hits = requests.join(best.drop("k"), "_qkey").filter(F.col("rank") <= F.col("_rk"))
