@@ -84,37 +84,53 @@ def _keep(scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
     return keep
 
 
-def _scorer(block, carry: list[str], key: str, key_type: pa.DataType, metric: str, k_col: str, extra: int):
-    keys, q, qn, ks, dim = block
+def _scorer(block, carry: list[str], key: str, key_type: pa.DataType, metric: str, k_col: str, extra: int,
+            cell_col: str | None):
+    keys, q, qn, ks, dim, by_cell = block
+
+    def groups(b: pa.RecordBatch, rows: np.ndarray):
+        """(row positions, query positions) to score: all pairs, or per cell its probing queries."""
+        if cell_col is None:
+            yield rows, None
+            return
+        cells = b.column(b.schema.get_field_index(cell_col)).fill_null(-1).to_numpy(zero_copy_only=False)[rows]
+        probing = by_cell.value
+        for c in np.unique(cells):
+            qs = probing.get(int(c))
+            if qs is not None and len(qs):
+                yield rows[cells == c], qs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kv, qv, qnv, kk = keys.value, q.value, qn.value, ks.value
-        per_slice = max(1, MAX_CELLS // max(1, len(kv)))
         for b in batches:
             vec = b.column(b.schema.get_field_index("vec"))
             lens = pc.list_value_length(vec).fill_null(-1).to_numpy(zero_copy_only=False)
-            rows = np.nonzero(lens == dim)[0]
-            for lo in range(0, len(rows), per_slice):
-                part = rows[lo:lo + per_slice]
-                sub = vec.take(pa.array(part))
-                v = sub.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(part), dim)
-                s = _scores(v, qv, qnv, metric)
-                r_idx, q_idx = np.nonzero(_keep(s, kk))
-                if len(r_idx) == 0:
-                    continue
-                picked = pa.array(part[r_idx])
-                cols = [pa.array(kv[q_idx], type=key_type)]
-                cols += [b.column(b.schema.get_field_index(c)).take(picked) for c in carry]
-                cols.append(pa.array(s[r_idx, q_idx], type=pa.float64()))
-                cols.append(pa.array(kk[q_idx] - extra, type=pa.int32()))
-                yield pa.RecordBatch.from_arrays(cols, names=[key, *carry, "score", k_col])
+            for rows, qs in groups(b, np.nonzero(lens == dim)[0]):
+                qsel = np.arange(len(kv)) if qs is None else qs
+                per_slice = max(1, MAX_CELLS // max(1, len(qsel)))
+                for lo in range(0, len(rows), per_slice):
+                    part = rows[lo:lo + per_slice]
+                    sub = vec.take(pa.array(part))
+                    v = sub.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(part), dim)
+                    s = _scores(v, qv[qsel], qnv[qsel], metric)
+                    r_idx, j_idx = np.nonzero(_keep(s, kk[qsel]))
+                    if len(r_idx) == 0:
+                        continue
+                    q_idx = qsel[j_idx]
+                    picked = pa.array(part[r_idx])
+                    cols = [pa.array(kv[q_idx], type=key_type)]
+                    cols += [b.column(b.schema.get_field_index(c)).take(picked) for c in carry]
+                    cols.append(pa.array(s[r_idx, j_idx], type=pa.float64()))
+                    cols.append(pa.array(kk[q_idx] - extra, type=pa.int32()))
+                    yield pa.RecordBatch.from_arrays(cols, names=[key, *carry, "score", k_col])
 
     return run
 
 
 def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine", query_key: str = "query_id",
                    k_col: str = "k", carry: list[str] | None = None, extra: int = 0,
-                   max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+                   max_broadcast_bytes: int = MAX_BROADCAST_BYTES, cell_col: str | None = None,
+                   probe_lists=None) -> DataFrame:
     """Candidate pairs containing every query's exact top k (by score, ties kept).
 
     ``queries`` has ``query_key``, ``qvec`` and an integer ``k_col``; ``index``
@@ -123,13 +139,18 @@ def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine",
     of every batch, rows of another vector length never paired.  Rank the
     result with a window to get the exact top k.  ``raw_cosine`` scores the
     plain cosine; ``cosine`` scores (1 + cos) / 2.
+
+    With ``cell_col`` (an int column of ``index``) and ``probe_lists`` (a
+    function from a block's query matrix to each query's list of cells), a
+    row is scored only against the queries that probe its cell: the
+    inverted-file search.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}")
     carry = carry if carry is not None else ["shard", "doc_id", "chunk_id"]
     spark = queries.sparkSession
     sc = spark.sparkContext
-    idx = spread(index.select(*carry, "vec"))
+    idx = spread(index.select(*carry, "vec", *([cell_col] if cell_col else [])))
     out_fields = [queries.schema[query_key]] + [idx.schema[c] for c in carry]
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in out_fields]
                           + [T.StructField("score", T.DoubleType(), True), T.StructField(k_col, T.IntegerType(), True)])
@@ -156,8 +177,16 @@ def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine",
                 qn2 += qm[:, i] * qm[:, i]
             ks = np.array([max(0, int(r["_k"])) + extra for r in got], dtype=np.int64)
             keys = np.array([r[query_key] for r in got], dtype=object if key_type == pa.string() else np.int64)
-            block = (sc.broadcast(keys), sc.broadcast(qm), sc.broadcast(np.sqrt(qn2)), sc.broadcast(ks), dim)
-            parts.append(idx.mapInArrow(_scorer(block, carry, query_key, key_type, metric, k_col, extra), schema))
+            by_cell = None
+            if cell_col:
+                lists: dict[int, list[int]] = {}
+                for pos, cells in enumerate(probe_lists(qm)):
+                    for c in set(int(x) for x in cells):
+                        lists.setdefault(c, []).append(pos)
+                by_cell = sc.broadcast({c: np.array(v, dtype=np.int64) for c, v in lists.items()})
+            block = (sc.broadcast(keys), sc.broadcast(qm), sc.broadcast(np.sqrt(qn2)), sc.broadcast(ks), dim, by_cell)
+            parts.append(idx.mapInArrow(_scorer(block, carry, query_key, key_type, metric, k_col, extra, cell_col),
+                                        schema))
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]

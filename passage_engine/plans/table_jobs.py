@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passage_engine.operators import audit, chunking, documents, embedding, ivf, records, search, stats
+from passage_engine.operators.topk import top_candidates
 from passage_engine.plans import build, maintain
 from passage_engine.plans import search as search_jobs
 from passage_engine.session import checkpoint_root, read_table, work_location
@@ -359,8 +360,7 @@ def approx_recall(spark: SparkSession, tables_dir: str, probes: int = IVF_PROBES
     queries = _cosine_queries(spark, tables_dir).withColumn("k", F.lit(k))
     cells = ivf.train_cells(rows, IVF_CELLS, 64)
     approx = ivf.approx_knn(queries, rows, cells, k, probes)
-    exact = search.rank_within(search.similarity_join(queries, rows, "cosine", query_extra=["k"]),
-                               ["query_id"], F.col("k"), k)
+    exact = search.rank_within(top_candidates(queries, rows, "cosine"), ["query_id"], F.col("k"), k)
     return search_jobs.recall_table(exact, approx, k, probes, IVF_CELLS)
 
 
