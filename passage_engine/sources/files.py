@@ -135,8 +135,6 @@ def pdf_extractor(b: bytes) -> str:
     Needs the optional ``pypdf`` package on the executors.
     """
     try:
-        import io
-
         from pypdf import PdfReader
     except ImportError as e:
         raise RuntimeError("pdf extraction needs the pypdf package") from e
