@@ -85,7 +85,7 @@ def _keep(scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
 
 
 def _scorer(block, carry: list[str], key: str, key_type: pa.DataType, metric: str, k_col: str, extra: int,
-            cell_col: str | None):
+            cell_col: str | None, every_pair: bool):
     keys, q, qn, ks, dim, by_cell = block
 
     def groups(b: pa.RecordBatch, rows: np.ndarray):
@@ -113,7 +113,8 @@ def _scorer(block, carry: list[str], key: str, key_type: pa.DataType, metric: st
                     sub = vec.take(pa.array(part))
                     v = sub.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(part), dim)
                     s = _scores(v, qv[qsel], qnv[qsel], metric)
-                    r_idx, j_idx = np.nonzero(_keep(s, kk[qsel]))
+                    mask = np.isfinite(s) if every_pair else _keep(s, kk[qsel])
+                    r_idx, j_idx = np.nonzero(mask)
                     if len(r_idx) == 0:
                         continue
                     q_idx = qsel[j_idx]
@@ -130,7 +131,7 @@ def _scorer(block, carry: list[str], key: str, key_type: pa.DataType, metric: st
 def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine", query_key: str = "query_id",
                    k_col: str = "k", carry: list[str] | None = None, extra: int = 0,
                    max_broadcast_bytes: int = MAX_BROADCAST_BYTES, cell_col: str | None = None,
-                   probe_lists=None) -> DataFrame:
+                   probe_lists=None, every_pair: bool = False) -> DataFrame:
     """Candidate pairs containing every query's exact top k (by score, ties kept).
 
     ``queries`` has ``query_key``, ``qvec`` and an integer ``k_col``; ``index``
@@ -144,6 +145,9 @@ def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine",
     function from a block's query matrix to each query's list of cells), a
     row is scored only against the queries that probe its cell: the
     inverted-file search.
+
+    With ``every_pair`` every pair with a defined score is returned (a
+    similarity join), not only each batch's best.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}")
@@ -185,8 +189,8 @@ def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine",
                         lists.setdefault(c, []).append(pos)
                 by_cell = sc.broadcast({c: np.array(v, dtype=np.int64) for c, v in lists.items()})
             block = (sc.broadcast(keys), sc.broadcast(qm), sc.broadcast(np.sqrt(qn2)), sc.broadcast(ks), dim, by_cell)
-            parts.append(idx.mapInArrow(_scorer(block, carry, query_key, key_type, metric, k_col, extra, cell_col),
-                                        schema))
+            parts.append(idx.mapInArrow(_scorer(block, carry, query_key, key_type, metric, k_col, extra, cell_col,
+                                                every_pair), schema))
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]

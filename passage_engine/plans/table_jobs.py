@@ -284,10 +284,15 @@ def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_jobs.search_documents(docs, _t(spark, tables_dir, "benchmark"), k=5)
 
 
-def _scored_pairs(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
+def _scored_pairs(spark: SparkSession, tables_dir: str, metric: str, every_pair: bool = True) -> DataFrame:
+    """Valid logged queries scored against the stored rows of their vector length.
+
+    Every pair with a defined score, or with ``every_pair=False`` a candidate
+    set that holds each query's exact top k (what ranking needs).
+    """
     q = search_jobs.valid_query_vectors(_t(spark, tables_dir, "query_log"), embedding.HashingEmbedder(64), metric)
-    return search.similarity_join(q.select("query_id", "qvec", "k"), _t(spark, tables_dir, "index_rows"), metric,
-                                  query_extra=["k"])
+    return top_candidates(q.select("query_id", "qvec", "k"), _t(spark, tables_dir, "index_rows"), metric,
+                          every_pair=every_pair)
 
 
 def similarity_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +319,7 @@ def per_shard_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def global_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = _scored_pairs(spark, tables_dir, "cosine")
+    scored = _scored_pairs(spark, tables_dir, "cosine", every_pair=False)
     out = search.top_k_hits(scored, "k", k_bound=_k_bound(spark, tables_dir))
     return out.select("query_id", "rank", "score", "shard", "doc_id", "chunk_id")
 
