@@ -90,19 +90,20 @@ def self_retrieval_check(rows: DataFrame, embedder=None) -> DataFrame:
     ``rows`` are cosine index rows (``doc_id, chunk_id, text, vec``).  Per
     document with a chunk 0: ``top_score`` is its best score over all rows,
     ``self_score`` its score against its own chunk 0 row (NULL when that
-    vector is all zero) and ``found`` whether the two are equal.  The best
-    score per query is a grouped max, combined map-side before the shuffle.
+    vector is all zero) and ``found`` whether the two are equal.  Scores of
+    both kinds are computed in the same order, so equal means bit-equal.
     """
     from passage_engine.functions.vectors import dot, sum_squares
-    from passage_engine.operators.search import similarity_join
+    from passage_engine.operators.topk import top_candidates
 
     embedder = embedder or HashingEmbedder()
     firsts = rows.filter(F.col("chunk_id") == 0).select(F.col("doc_id").alias("query_id"),
                                                         F.col("text").alias("query"), F.col("vec").alias("_own"))
     queries = embed_queries(firsts, embedder, "cosine", text_col="query", vec_col="qvec", fail_on_empty=False)
-    vectors = queries.groupBy("qvec").agg(F.lit(1).alias("_one")).withColumn("_qkey", F.xxhash64("qvec"))
-    best = (similarity_join(vectors.select("_qkey", "qvec"), rows.select("doc_id", "chunk_id", "vec"), "cosine",
-                            query_key="_qkey", carry=["doc_id"])
+    vectors = queries.groupBy("qvec").agg(F.lit(1).alias("k")).withColumn("_qkey", F.xxhash64("qvec"))
+    # Each batch's best rows per query vector (ties kept) hold its best score.
+    best = (top_candidates(vectors.select("_qkey", "qvec", "k"), rows.select("doc_id", "chunk_id", "vec"), "cosine",
+                           query_key="_qkey", carry=["doc_id"])
             .groupBy("_qkey").agg(F.max("score").alias("top_score")))
     qn, on = F.sqrt(sum_squares("qvec")), F.sqrt(sum_squares("_own"))
     own = F.when((qn > 0) & (on > 0) & (F.size("qvec") == F.size("_own")),
