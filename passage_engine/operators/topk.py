@@ -12,7 +12,9 @@ against a block of query vectors with array arithmetic instead:
    dimensions in index order, so they are bit-identical to the column
    expressions in :mod:`passage_engine.functions.vectors`.
 3. Per batch and query only the rows scoring at least the batch's k-th best
-   score (ties included) leave the task.  The global top k of a query is
+   score (ties included) leave the task.  A matrix product chooses them,
+   with a margin far above its rounding error, and their exact in-order
+   scores are then computed for those rows only.  The global top k of a query is
    always among those, so the exact ranking done afterwards in Spark is the
    same as ranking every pair; only candidates are shuffled.
 """
@@ -68,8 +70,54 @@ def _scores(v: np.ndarray, q: np.ndarray, qn: np.ndarray, metric: str) -> np.nda
     return out
 
 
-def _keep(scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
-    """Mask of rows scoring at least each query's k-th best (ties kept); NaN never kept."""
+# Margin on a matrix-product score under which a row still counts as a
+# candidate; far above float64 rounding error for any realistic vector.
+SCREEN_MARGIN = 1e-9
+
+
+def _fast_scores(v: np.ndarray, q: np.ndarray, metric: str) -> np.ndarray:
+    """Score matrix from one matrix product: only for choosing candidates."""
+    prod = v @ q.T
+    if metric == "l2":
+        sq = (v * v).sum(axis=1)[:, None] + (q * q).sum(axis=1)[None, :] - 2.0 * prod
+        return 1.0 / (1.0 + np.maximum(sq, 0.0))
+    if metric == "dot":
+        return np.maximum(0.0, (1.0 + prod) / 2.0)
+    vn = np.sqrt((v * v).sum(axis=1))
+    qn = np.sqrt((q * q).sum(axis=1))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cos = prod / np.multiply.outer(vn, qn)
+    out = cos if metric == "raw_cosine" else (1.0 + cos) / 2.0
+    out[np.logical_or.outer(vn <= 0, qn <= 0)] = np.nan
+    return out
+
+
+def _pair_scores(v: np.ndarray, q: np.ndarray, qn: np.ndarray, metric: str) -> np.ndarray:
+    """Exact scores of row i of ``v`` with row i of ``q``, summed in dimension order."""
+    acc = np.zeros(len(v))
+    d = v.shape[1]
+    if metric == "l2":
+        for i in range(d):
+            diff = v[:, i] - q[:, i]
+            acc += diff * diff
+        return 1.0 / (1.0 + acc)
+    for i in range(d):
+        acc += v[:, i] * q[:, i]
+    if metric == "dot":
+        return np.maximum(0.0, (1.0 + acc) / 2.0)
+    vn2 = np.zeros(len(v))
+    for i in range(d):
+        vn2 += v[:, i] * v[:, i]
+    vn = np.sqrt(vn2)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cos = acc / (vn * qn)
+    out = cos if metric == "raw_cosine" else (1.0 + cos) / 2.0
+    out[(vn <= 0) | (qn <= 0)] = np.nan
+    return out
+
+
+def _keep(scores: np.ndarray, ks: np.ndarray, margin: float = 0.0) -> np.ndarray:
+    """Mask of rows scoring at least each query's k-th best less ``margin`` (ties kept); NaN never kept."""
     s = np.where(np.isfinite(scores), scores, -np.inf)
     n = s.shape[0]
     keep = np.zeros(s.shape, dtype=bool)
@@ -80,7 +128,7 @@ def _keep(scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
             keep[:, cols] = np.isfinite(sub)
             continue
         thr = -np.partition(-sub, int(k) - 1, axis=0)[int(k) - 1]
-        keep[:, cols] = (sub >= thr[None, :]) & np.isfinite(sub)
+        keep[:, cols] = (sub >= thr[None, :] - margin) & np.isfinite(sub)
     return keep
 
 
@@ -112,16 +160,25 @@ def _scorer(block, carry: list[str], key: str, key_type: pa.DataType, metric: st
                     part = rows[lo:lo + per_slice]
                     sub = vec.take(pa.array(part))
                     v = sub.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(part), dim)
-                    s = _scores(v, qv[qsel], qnv[qsel], metric)
-                    mask = np.isfinite(s) if every_pair else _keep(s, kk[qsel])
-                    r_idx, j_idx = np.nonzero(mask)
+                    if every_pair:
+                        s = _scores(v, qv[qsel], qnv[qsel], metric)
+                        r_idx, j_idx = np.nonzero(np.isfinite(s))
+                        exact = s[r_idx, j_idx]
+                    else:
+                        # A matrix product screens the rows; the exact, in-order
+                        # score is then computed for the candidates only.
+                        screen = _fast_scores(v, qv[qsel], metric)
+                        r_idx, j_idx = np.nonzero(_keep(screen, kk[qsel], SCREEN_MARGIN))
+                        exact = _pair_scores(v[r_idx], qv[qsel][j_idx], qnv[qsel][j_idx], metric)
+                        ok = np.isfinite(exact)
+                        r_idx, j_idx, exact = r_idx[ok], j_idx[ok], exact[ok]
                     if len(r_idx) == 0:
                         continue
                     q_idx = qsel[j_idx]
                     picked = pa.array(part[r_idx])
                     cols = [pa.array(kv[q_idx], type=key_type)]
                     cols += [b.column(b.schema.get_field_index(c)).take(picked) for c in carry]
-                    cols.append(pa.array(s[r_idx, j_idx], type=pa.float64()))
+                    cols.append(pa.array(exact, type=pa.float64()))
                     cols.append(pa.array(kk[q_idx] - extra, type=pa.int32()))
                     yield pa.RecordBatch.from_arrays(cols, names=[key, *carry, "score", k_col])
 

@@ -337,7 +337,10 @@ def printed_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def self_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's first chunk, searched as a query, should find itself first."""
     docs = _t(spark, tables_dir, "documents").select("doc_id", "text")
-    rows = build.index_rows_from_documents(docs, build.ChunkParams(tail="stop"))
+    checkpoint_root(spark)
+    # The rows are read three times (queries, their own vectors, the scan);
+    # a reliable checkpoint in the shared folder chunks and embeds them once.
+    rows = build.index_rows_from_documents(docs, build.ChunkParams(tail="stop")).checkpoint()
     return search_jobs.self_retrieval_check(rows)
 
 
