@@ -71,10 +71,12 @@ def _deal_samples(length: int, n: int):
     return run
 
 
-def _rank_samples(batches):
-    for b in p.gather(batches, half=True):
-        b = p.without_copies(b)
-        yield p.marks(b, p.repeated(b.keys))
+def _rank_samples(n: int):
+    def run(batches):
+        for b in map(p.without_copies, p.gather(batches, half=True)):
+            yield p.answer(b, p.repeated(b.keys), n)
+
+    return run
 
 
 def _deal_suffixes(length: int, n: int):
@@ -88,9 +90,12 @@ def _deal_suffixes(length: int, n: int):
     return run
 
 
-def _sort_suffixes(batches):
-    for b in p.gather(batches, half=False):
-        yield p.marks(b, p.repeated(b.keys))
+def _sort_suffixes(n: int):
+    def run(batches):
+        for b in p.gather(batches, half=False):
+            yield p.answer(b, p.repeated(b.keys), n)
+
+    return run
 
 
 def _cut(length: int, n: int):
@@ -135,11 +140,11 @@ def remove_byte_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copied = texts.join(one.where("n > 1").select("digest"), "digest").select("doc_id", F.lit(True).alias("copied")).distinct()
 
     samples = long.select("text", F.xxhash64("text").alias("same")).mapInArrow(_deal_samples(length, n), p.PACKED)
-    ranked = p.by_text(p.to_buckets(samples, n).mapInArrow(_rank_samples, p.MARKS))
+    ranked = p.by_text(p.to_buckets(samples, n).mapInArrow(_rank_samples(n), p.ANSWERS), n)
     near = stored(one.join(ranked, "text").select("doc_id", "numbers", "bits"), "repeated-samples")
 
     suffixes = docs.join(near, "doc_id").mapInArrow(_deal_suffixes(length, n), p.PACKED)
-    hits = p.by_text(p.to_buckets(suffixes, n).mapInArrow(_sort_suffixes, p.MARKS)).toDF("doc_id", "hit_numbers", "hit_bits")
+    hits = p.by_text(p.to_buckets(suffixes, n).mapInArrow(_sort_suffixes(n), p.ANSWERS), n).toDF("doc_id", "hit_numbers", "hit_bits")
     hits = stored(hits, "repeated-suffixes")
 
     marked = near.join(hits, "doc_id").join(copied, "doc_id", "full")

@@ -13,7 +13,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passage_engine.llm import postings as p
@@ -74,25 +74,35 @@ def _deal(shingle: int, n: int):
     return run
 
 
-def _count_shared(batches):
-    """For each different set, how many of its shingles another set has too."""
-    for b in p.gather(batches, half=True):
-        b = p.without_copies(b)
-        total = np.append(0, np.cumsum(p.repeated(b.keys)))
-        first = np.append(0, np.cumsum(b.sizes, dtype=np.int64))
-        shared = total[first[1:]] - total[first[:-1]]
-        yield pa.RecordBatch.from_pydict({"a": pa.array(b.texts[shared > 0]), "shared": pa.array(shared[shared > 0], pa.int64())})
+def _count_shared(n: int):
+    """For each different set, how common each of its shingles is."""
+    def run(batches):
+        for b in map(p.without_copies, p.gather(batches, half=True)):
+            yield p.answer(b, p.frequencies(b.keys), n)
+
+    return run
 
 
-def _sets(shingle: int, percent: int):
-    """Each text's set, and its smallest hashes, of which two linked texts must have one in common."""
+def _total(batches):
+    """How many shingles of a set another set has too."""
+    for batch in batches:
+        shared = [sum(len(x) - x.count(0) for x in answers) for answers in batch.column("bits").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared, pa.int64())], [*batch.schema.names, "shared"])
+
+
+def _sets(shingle: int, percent: int, n: int):
+    """Each text's set, and its rarest shingles, of which two linked texts must have one in common."""
     schema = pa.schema([("doc_id", pa.int64()), ("hashes", pa.binary()), ("prefix", pa.list_(pa.int64()))])
 
     def run(batches):
         for batch in batches:
+            numbers, bits = batch.column("numbers").to_pylist(), batch.column("bits").to_pylist()
             for row, data, at in w.slices(batch.column("text")):
-                sets = shingle_sets(data, at, shingle)
-                prefix = [s[:len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) for s in sets]
+                sets, prefix = shingle_sets(data, at, shingle), []
+                for i, s in enumerate(sets, row):
+                    common = p.marked(s, n, numbers[i], bits[i], np.uint8)
+                    rarest = np.argsort(common, kind="stable")[:len(s) - -(-percent * len(s) // 100) + 1]
+                    prefix.append(s[rarest[common[rarest] > 0]].view(np.int64))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary()),
                                                   pa.array(prefix, pa.list_(pa.int64()))], schema=schema)
 
@@ -114,41 +124,49 @@ class _Tree:
             at = np.arange(0, len(maps), _FAN)
             self.levels.append((np.bitwise_or.reduceat(maps, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.minimum.reduceat(bits, at)))
 
-    def may_link(self, level: int, i: int, j: int, percent: int) -> bool:
-        """Whether some text under node i could overlap enough with one under node j.
+    def may_link(self, level: int, a: slice, b: slice, percent: int) -> np.ndarray:
+        """For each pair of nodes: whether a text under one could overlap enough with one under the other.
 
         Each token bit of a text that the other side lacks stands for at least one shingle without a partner.
         """
         maps, low, high, bits = self.levels[level]
-        common = int(np.bitwise_count(maps[i] & maps[j]).sum())
-        most = min(high[i] - max(0, bits[i] - common), high[j] - max(0, bits[j] - common), high[i], high[j])
-        return (100 + percent) * most >= percent * (low[i] + low[j])
+        common = np.bitwise_count(maps[a, None] & maps[None, b]).sum(axis=2, dtype=np.int64)
+        most = np.minimum((high - bits)[a, None] + np.minimum(common, bits[a, None]), (high - bits)[None, b] + np.minimum(common, bits[None, b]))
+        return (100 + percent) * most >= percent * (low[a, None] + low[None, b])
 
 
-def join_block(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
-    """For each text of a block, a representative of the texts it is linked to, directly or through others.
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
-    Depth-first over pairs of nodes.  A pair whose texts are all connected by now has nothing left to find.
+
+def join_block(sets: list[np.ndarray], known: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """For each text, the place of one that it is linked to, directly or through others.
+
+    known names the component of each text as far as it is known.  The search
+    goes depth-first over pairs of nodes; a pair whose texts are all connected
+    by now has nothing left to find.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sets = [sets[i] for i in order]
-    label, tree = np.arange(len(sets)), _Tree(sets)
-    stack = [(len(tree.levels) - 1, 0, 0)]
+    order = np.lexsort(([len(s) for s in sets], known))
+    sets, known = [sets[i] for i in order], known[order]
+    label = np.searchsorted(known, known)
+    tree = _Tree(sets)
+    top = len(tree.levels) - 1
+    stack = [(top, 0, 0)] if top else []
     while stack:
         level, i, j = stack.pop()
-        if level == 0:
-            if i != j and label[i] != label[j] and tree.may_link(0, i, j, percent):
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                    label[label == label[j]] = label[i]
-            continue
         span = _FAN ** level
         a, b = label[i * span:(i + 1) * span], label[j * span:(j + 1) * span]
-        if a[0] == b[0] and (a == a[0]).all() and (b == a[0]).all() or not tree.may_link(level, i, j, percent):
+        if a[0] == b[0] and (a == a[0]).all() and (b == a[0]).all():
             continue
-        n = len(tree.levels[level - 1][0])
-        below = product(range(i * _FAN, min(n, (i + 1) * _FAN)), range(j * _FAN, min(n, (j + 1) * _FAN)))
-        stack.extend(sorted(((level - 1, x, y) for x, y in below if x <= y), key=lambda t: (t[1] - t[2], -t[1])))
+        rows, columns = np.nonzero(tree.may_link(level - 1, slice(i * _FAN, (i + 1) * _FAN), slice(j * _FAN, (j + 1) * _FAN), percent))
+        below = [(x, y) for x, y in zip((rows + i * _FAN).tolist(), (columns + j * _FAN).tolist()) if x < y or x == y and level > 1]
+        if level > 1:
+            stack.extend((level - 1, x, y) for x, y in sorted(below, key=lambda t: t[0] - t[1]))
+            continue
+        for x, y in below:
+            if label[x] != label[y] and similar(sets[x], sets[y], percent):
+                label[label == label[y]] = label[x]
     out = np.empty(len(sets), np.int64)
     out[order] = order[label]
     return out
@@ -159,15 +177,71 @@ def _join(percent: int):
 
     def run(batches):
         for rows in whole_groups(batches, "part"):
-            ids, part = rows.column("doc_id").to_numpy(), rows.column("part").to_numpy()
+            ids, part, known = (rows.column(c).to_numpy() for c in ("doc_id", "part", "component"))
             sets = [np.frombuffer(x, np.uint64) for x in rows.column("hashes").to_pylist()]
             edge = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
-            linked = np.concatenate([ids[a:b][join_block(sets[a:b], percent)] for a, b in zip(edge, edge[1:])])
+            linked = np.concatenate([ids[a:b][join_block(sets[a:b], known[a:b], percent)] for a, b in zip(edge, edge[1:])])
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked)], schema=schema)
 
     return run
 
 
+def _compare(percent: int):
+    """Each text of a part with the part's first row, its hub; only the hub is held."""
+    schema = pa.schema([("doc_id", pa.int64()), ("linked", pa.int64())])
+
+    def run(batches):
+        hub, found = None, []
+        for batch in batches:
+            for doc_id, is_hub, hashes in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "is_hub", "hashes"))):
+                if is_hub:
+                    hub = doc_id, np.frombuffer(hashes, np.uint64)
+                elif similar(hub[1], np.frombuffer(hashes, np.uint64), percent):
+                    found.append((doc_id, hub[0]))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], schema=schema)
+            found = []
+
+    return run
+
+
+def _hub_links(near: DataFrame, sets: DataFrame, percent: int, block: int, n: int) -> DataFrame:
+    """Links of each text to the two hubs with which it has most rare shingles in common.
+
+    This joins a large group of near copies in one pass, however large it is.
+    A hub with many texts is sent to several parts.
+    """
+    best = Window.partitionBy("doc_id").orderBy(F.desc("common"), "hub")
+    pairs = near.withColumn("place", F.row_number().over(best)).where("place <= 2").select("doc_id", "hub")
+    salts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / block).alias("salts"))
+    members = pairs.join(salts, "hub").select("doc_id", F.lit(False).alias("is_hub"), F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "salts")).alias("part"))
+    hubs = salts.select(F.col("hub").alias("doc_id"), F.lit(True).alias("is_hub"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"))
+    hubs = hubs.select("doc_id", "is_hub", F.xxhash64("doc_id", "salt").alias("part"))
+    dealt = members.unionByName(hubs).join(sets.select("doc_id", "hashes"), "doc_id")
+    dealt = dealt.repartition(n, "part").sortWithinPartitions("part", F.desc("is_hub"))
+    return dealt.select("doc_id", "is_hub", "hashes").mapInArrow(_compare(percent), "doc_id long, linked long")
+
+
+def _deal_blocks(blocks: DataFrame, block: int) -> DataFrame:
+    """(doc_id, component, part) of the texts that may still find a link, so that any two of different components meet.
+
+    blocks has doc_id, block and component.  A large block is mostly one
+    component by now.  Its texts go to one part each, and the others to all.
+    """
+    sizes = blocks.groupBy("block", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("block").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main")).where("size > main.n")
+    small, half = F.col("size") <= block, block / 2
+    sizes = sizes.select("block", F.col("main.component").alias("main"),
+                         F.when(small, 1).otherwise(F.ceil((F.col("size") - F.col("main.n")) / half)).alias("others"),
+                         F.when(small, 0).otherwise(F.ceil(F.col("main.n") / half)).alias("mains"))
+    in_main = (F.col("component") == F.col("main")) & (F.col("mains") > 0)
+    number = F.xxhash64("doc_id")
+    dealt = blocks.join(sizes, "block").select(
+        "doc_id", "block", "component", (F.col("others") + F.col("mains")).alias("parts"),
+        F.when(in_main, F.col("others") + F.pmod(number, "mains")).otherwise(F.pmod(number, "others")).alias("i"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)).alias("j"))
+    return dealt.where("i <> j or parts = 1").select("doc_id", "component", F.xxhash64("block", F.least("i", "j"), F.greatest("i", "j")).alias("part"))
+
+
 def link_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE, block: int = BLOCK) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents joined by links of at least `percent` Jaccard similarity.
 
@@ -181,23 +255,22 @@ def link_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int =
     # Texts with equal sets are one class; its smallest doc_id takes part in the search.
     classes = outline.where("n_shingles > 0").groupBy("a", "b", "n_shingles").agg(F.min("doc_id").alias("original"))
     packed = docs.mapInArrow(_deal(shingle, n), p.PACKED)
-    shared = p.to_buckets(packed, n).mapInArrow(_count_shared, "a long, shared long").groupBy("a").agg(F.sum("shared").alias("shared"))
-    able = classes.join(shared, "a").where(100 * F.col("shared") >= percent * F.col("n_shingles"))
-    able = stored(able.select(F.col("original").alias("doc_id")).distinct(), "able")
-    sets = stored(docs.join(able, "doc_id").mapInArrow(_sets(shingle, percent), "doc_id long, hashes binary, prefix array<long>"), "shingle-sets")
+    shared = p.by_text(p.to_buckets(packed, n).mapInArrow(_count_shared(n), p.ANSWERS), n).mapInArrow(_total, p.MARKS + ", shared long")
+    able = classes.join(shared, F.col("a") == F.col("text")).where(100 * F.col("shared") >= percent * F.col("n_shingles"))
+    able = stored(able.groupBy(F.col("original").alias("doc_id")).agg(F.first("numbers").alias("numbers"), F.first("bits").alias("bits")), "able")
+    sets = stored(docs.join(able, "doc_id").mapInArrow(_sets(shingle, percent, n), "doc_id long, hashes binary, prefix array<long>"), "shingle-sets")
 
     keys = sets.select("doc_id", F.explode("prefix").alias("key"))
-    least = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    blocks = connected(keys.join(least, "key").select("doc_id", "least").where("doc_id > least").distinct())
-    parts = blocks.groupBy("component").agg(F.ceil(2 * F.count("*") / block).cast("int").alias("parts"))
-    # A block of one part has one group; else the groups are all pairs of parts, so any two texts meet in one.
-    mine = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    dealt = blocks.join(parts.withColumn("parts", F.when(F.col("parts") > 2, F.col("parts")).otherwise(1)), "component")
-    dealt = dealt.select("id", "component", mine.alias("i"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j"))
-    dealt = dealt.select(F.col("id").alias("doc_id"), F.xxhash64("component", F.least("i", "j"), F.greatest("i", "j")).alias("part"))
-    grouped = dealt.join(sets.select("doc_id", "hashes"), "doc_id").repartition(n, "part").sortWithinPartitions("part")
-    links = grouped.mapInArrow(_join(percent), "doc_id long, linked long")
-    found = connected(links.where("doc_id <> linked")).toDF("original", "component")
+    least = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    near = keys.join(least, "key").where("doc_id > hub").groupBy("doc_id", "hub").agg(F.count("*").alias("common"))
+    near = stored(near, "common-hashes")
+    first = stored(_hub_links(near, sets, percent, block, n), "hub-links")
+    known = connected(first)
+    blocks = connected(near.select("doc_id", "hub")).toDF("doc_id", "block").join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    blocks = stored(blocks.withColumn("component", F.coalesce("component", "doc_id")), "blocks")
+    grouped = _deal_blocks(blocks, block).join(sets.select("doc_id", "hashes"), "doc_id").repartition(n, "part").sortWithinPartitions("part")
+    links = grouped.mapInArrow(_join(percent), "doc_id long, linked long").where("doc_id <> linked")
+    found = connected(links.unionByName(first)).toDF("original", "component")
 
     named = classes.join(found, "original", "left").select("a", "b", "n_shingles", F.coalesce("component", "original").alias("component"))
     return outline.join(named, ["a", "b", "n_shingles"], "left").select(

@@ -1,9 +1,9 @@
 """Hashes of many texts, dealt to buckets in packed form and answered with one bit each.
 
 A task packs the hashes of all its texts into one row per bucket.  In a bucket
-all equal hashes meet.  The answer, whether a hash is repeated, goes back as
-bits in the order in which the text's own hashes fall into the bucket, so no
-positions travel either way.
+all equal hashes meet.  The answers, whether or how often a hash is
+repeated, go back in the order in which the text's own hashes fall into the
+bucket, so no positions travel either way.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from passage_engine.llm.words import mix
 
 PACKED = "bucket int, texts binary, sizes binary, keys binary"
 _SCHEMA = pa.schema([("bucket", pa.int32()), ("texts", pa.binary()), ("sizes", pa.binary()), ("keys", pa.binary())])
-MARKS = "text long, bucket int, bits binary"
-_MARKS = pa.schema([("text", pa.int64()), ("bucket", pa.int32()), ("bits", pa.binary())])
+ANSWERS = "bucket int, number int, texts binary, sizes binary, bits binary"
+_ANSWERS = pa.schema([("bucket", pa.int32()), ("number", pa.int32()), ("texts", pa.binary()), ("sizes", pa.binary()), ("bits", pa.binary())])
+MARKS = "text long, numbers array<int>, bits array<binary>"
 
 
 class Bucket(NamedTuple):
@@ -91,24 +93,61 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def marks(b: Bucket, hit: np.ndarray) -> pa.RecordBatch:
-    """The answer for each text with at least one hit."""
-    first = np.append(0, np.cumsum(b.sizes, dtype=np.int64))
-    total = np.append(0, np.cumsum(hit))
-    found = np.flatnonzero(total[first[1:]] > total[first[:-1]])
-    bits = [np.packbits(hit[first[i]:first[i + 1]]).tobytes() for i in found]
-    return pa.RecordBatch.from_arrays([pa.array(b.texts[found]), pa.array(np.full(len(found), b.number, np.int32)),
-                                       pa.array(bits, pa.binary())], schema=_MARKS)
+def frequencies(keys: np.ndarray) -> np.ndarray:
+    """For each hash the rounded-up binary logarithm of its number of occurrences; 0 for one."""
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(keys) else order
+    size = np.diff(np.append(first, len(keys)))
+    out = np.empty(len(keys), np.uint8)
+    out[order] = np.repeat(np.ceil(np.log2(size)).astype(np.uint8), size)
+    return out
+
 
+def answer(b: Bucket, hit: np.ndarray, n: int) -> pa.RecordBatch:
+    """The answers of all texts with at least one hit, packed again by the bucket in which a text's answers meet.
 
-def by_text(answers: DataFrame) -> DataFrame:
+    An answer is a bit for each hash if hit is boolean, else a byte.
+    """
+    first = np.append(0, np.cumsum(b.sizes, dtype=np.int64))
+    total = np.append(0, np.cumsum(hit > 0))
+    found = np.flatnonzero(total[first[1:]] > total[first[:-1]])
+    pack = np.packbits if hit.dtype == bool else np.asarray
+    home = bucket_of(mix(b.texts[found].view(np.uint64)), n)
+    order = np.argsort(home, kind="stable")
+    found, home = found[order], home[order]
+    bits = [pack(hit[first[i]:first[i + 1]]).tobytes() for i in found]
+    sizes = np.array([len(x) for x in bits], np.uint32)
+    edges = np.flatnonzero(np.append(True, home[1:] != home[:-1])).tolist() + [len(home)] if len(home) else [0]
+    rows = [(int(home[i]), b.number, b.texts[found[i:j]].tobytes(), sizes[i:j].tobytes(), b"".join(bits[i:j])) for i, j in zip(edges, edges[1:])]
+    return pa.RecordBatch.from_pylist([dict(zip(_ANSWERS.names, r)) for r in rows], schema=_ANSWERS)
+
+
+def _by_text(batches):
+    texts, numbers, bits = [], [], []
+    for batch in batches:
+        for _, number, t, sizes, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            texts.append(np.frombuffer(t, np.int64))
+            numbers.append(np.full(len(texts[-1]), number, np.int32))
+            ends = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64).tolist()
+            bits += [packed[a:b] for a, b in zip([0, *ends], ends)]
+    if bits:
+        texts = np.concatenate(texts)
+        order = np.argsort(texts, kind="stable")
+        texts = texts[order]
+        first = np.flatnonzero(np.append(True, texts[1:] != texts[:-1]))
+        at = pa.array(np.append(first, len(texts)), pa.int32())
+        yield pa.RecordBatch.from_arrays([
+            pa.array(texts[first]), pa.ListArray.from_arrays(at, pa.array(np.concatenate(numbers)[order])),
+            pa.ListArray.from_arrays(at, pa.array([bits[i] for i in order], pa.binary()))], ["text", "numbers", "bits"])
+
+
+def by_text(answers: DataFrame, n: int) -> DataFrame:
     """(text, numbers, bits): all answers of a text in one row."""
-    return answers.groupBy("text").agg(F.collect_list(F.struct("bucket", "bits")).alias("m")).select(
-        "text", F.col("m.bucket").alias("numbers"), F.col("m.bits").alias("bits"))
+    return to_buckets(answers, n).mapInArrow(_by_text, MARKS)
 
 
-def marked(keys: np.ndarray, n: int, numbers: list[int], bits: list[bytes]) -> np.ndarray:
-    """Which of a text's own hashes were answered with a set bit.
+def marked(keys: np.ndarray, n: int, numbers: list[int], bits: list[bytes], kind: type = bool) -> np.ndarray:
+    """The answer for each of a text's own hashes: a bit, or a byte if kind is np.uint8.
 
     Two texts might share a key by chance; an answer of another length is then
     read as all set, which is safe where marks only narrow a search.
@@ -116,13 +155,15 @@ def marked(keys: np.ndarray, n: int, numbers: list[int], bits: list[bytes]) -> n
     bucket = bucket_of(keys, n)
     order = np.argsort(bucket, kind="stable")
     first = np.searchsorted(bucket[order], np.arange(n + 1))
-    out = np.zeros(len(keys), bool)
+    out = np.zeros(len(keys), kind)
     for number, packed in zip(numbers, bits):
         a, b = first[number], first[number + 1]
-        if len(packed) == (b - a + 7) // 8:
-            out[a:b] |= np.unpackbits(np.frombuffer(packed, np.uint8), count=b - a).astype(bool)
+        if len(packed) != (b - a if kind is np.uint8 else (b - a + 7) // 8):
+            out[a:b] = 1
+        elif kind is np.uint8:
+            out[a:b] = np.frombuffer(packed, np.uint8)
         else:
-            out[a:b] = True
-    back = np.empty(len(keys), bool)
+            out[a:b] |= np.unpackbits(np.frombuffer(packed, np.uint8), count=b - a).astype(bool)
+    back = np.empty(len(keys), kind)
     back[order] = out
     return back
