@@ -64,7 +64,7 @@ def _deal_samples(length: int, n: int):
     def run(batches):
         for batch in batches:
             same = batch.column("same").to_numpy()
-            for row, data, at in w.slices(batch.column("text"), 16 << 20):
+            for row, data, at in w.slices(batch.column("text"), 8 << 20):
                 keys, sizes = _sample_hashes(data, at, length)
                 yield p.deal(same[row:row + len(sizes)], sizes, keys, n, half=True)
 
@@ -144,7 +144,8 @@ def remove_byte_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     near = stored(one.join(ranked, "text").select("doc_id", "numbers", "bits"), "repeated-samples")
 
     suffixes = docs.join(near, "doc_id").mapInArrow(_deal_suffixes(length, n), p.PACKED)
-    hits = p.by_text(p.to_buckets(suffixes, n).mapInArrow(_sort_suffixes(n), p.ANSWERS), n).toDF("doc_id", "hit_numbers", "hit_bits")
+    hits = p.by_text(p.to_buckets(suffixes, n).mapInArrow(_sort_suffixes(n), p.ANSWERS), n)
+    hits = hits.select(F.col("text").alias("doc_id"), F.col("numbers").alias("hit_numbers"), F.col("bits").alias("hit_bits"))
     hits = stored(hits, "repeated-suffixes")
 
     marked = near.join(hits, "doc_id").join(copied, "doc_id", "full")

@@ -67,7 +67,7 @@ def _outline(shingle: int):
 def _deal(shingle: int, n: int):
     def run(batches):
         for batch in batches:
-            for _, data, at in w.slices(batch.column("text"), 16 << 20):
+            for _, data, at in w.slices(batch.column("text"), 8 << 20):
                 sets = shingle_sets(data, at, shingle)
                 yield p.deal(_digests(sets)[:, 0].copy().view(np.int64), np.array([len(s) for s in sets]), np.concatenate(sets), n, half=True)
 
@@ -83,13 +83,6 @@ def _count_shared(n: int):
     return run
 
 
-def _total(batches):
-    """How many shingles of a set another set has too."""
-    for batch in batches:
-        shared = [sum(len(x) - x.count(0) for x in answers) for answers in batch.column("bits").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared, pa.int64())], [*batch.schema.names, "shared"])
-
-
 def _sets(shingle: int, percent: int, n: int):
     """Each text's set, and its rarest shingles, of which two linked texts must have one in common."""
     schema = pa.schema([("doc_id", pa.int64()), ("hashes", pa.binary()), ("prefix", pa.list_(pa.int64()))])
@@ -255,8 +248,8 @@ def link_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int =
     # Texts with equal sets are one class; its smallest doc_id takes part in the search.
     classes = outline.where("n_shingles > 0").groupBy("a", "b", "n_shingles").agg(F.min("doc_id").alias("original"))
     packed = docs.mapInArrow(_deal(shingle, n), p.PACKED)
-    shared = p.by_text(p.to_buckets(packed, n).mapInArrow(_count_shared(n), p.ANSWERS), n).mapInArrow(_total, p.MARKS + ", shared long")
-    able = classes.join(shared, F.col("a") == F.col("text")).where(100 * F.col("shared") >= percent * F.col("n_shingles"))
+    shared = p.by_text(p.to_buckets(packed, n).mapInArrow(_count_shared(n), p.ANSWERS), n)
+    able = classes.join(shared, F.col("a") == F.col("text")).where(100 * F.col("hits") >= percent * F.col("n_shingles"))
     able = stored(able.groupBy(F.col("original").alias("doc_id")).agg(F.first("numbers").alias("numbers"), F.first("bits").alias("bits")), "able")
     sets = stored(docs.join(able, "doc_id").mapInArrow(_sets(shingle, percent, n), "doc_id long, hashes binary, prefix array<long>"), "shingle-sets")
 

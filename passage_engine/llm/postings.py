@@ -19,9 +19,9 @@ from passage_engine.llm.words import mix
 
 PACKED = "bucket int, texts binary, sizes binary, keys binary"
 _SCHEMA = pa.schema([("bucket", pa.int32()), ("texts", pa.binary()), ("sizes", pa.binary()), ("keys", pa.binary())])
-ANSWERS = "bucket int, number int, texts binary, sizes binary, bits binary"
-_ANSWERS = pa.schema([("bucket", pa.int32()), ("number", pa.int32()), ("texts", pa.binary()), ("sizes", pa.binary()), ("bits", pa.binary())])
-MARKS = "text long, numbers array<int>, bits array<binary>"
+ANSWERS = "bucket int, number int, texts binary, hits binary, sizes binary, bits binary"
+_ANSWERS = pa.schema([("bucket", pa.int32()), ("number", pa.int32()), ("texts", pa.binary()), ("hits", pa.binary()), ("sizes", pa.binary()), ("bits", pa.binary())])
+MARKS = "text long, hits long, numbers array<int>, bits array<binary>"
 
 
 class Bucket(NamedTuple):
@@ -116,17 +116,18 @@ def answer(b: Bucket, hit: np.ndarray, n: int) -> pa.RecordBatch:
     order = np.argsort(home, kind="stable")
     found, home = found[order], home[order]
     bits = [pack(hit[first[i]:first[i + 1]]).tobytes() for i in found]
-    sizes = np.array([len(x) for x in bits], np.uint32)
+    sizes, hits = np.array([len(x) for x in bits], np.uint32), (total[first[found + 1]] - total[first[found]]).astype(np.uint32)
     edges = np.flatnonzero(np.append(True, home[1:] != home[:-1])).tolist() + [len(home)] if len(home) else [0]
-    rows = [(int(home[i]), b.number, b.texts[found[i:j]].tobytes(), sizes[i:j].tobytes(), b"".join(bits[i:j])) for i, j in zip(edges, edges[1:])]
+    rows = [(int(home[i]), b.number, b.texts[found[i:j]].tobytes(), hits[i:j].tobytes(), sizes[i:j].tobytes(), b"".join(bits[i:j])) for i, j in zip(edges, edges[1:])]
     return pa.RecordBatch.from_pylist([dict(zip(_ANSWERS.names, r)) for r in rows], schema=_ANSWERS)
 
 
 def _by_text(batches):
-    texts, numbers, bits = [], [], []
+    texts, hits, numbers, bits = [], [], [], []
     for batch in batches:
-        for _, number, t, sizes, packed in zip(*(c.to_pylist() for c in batch.columns)):
+        for _, number, t, h, sizes, packed in zip(*(c.to_pylist() for c in batch.columns)):
             texts.append(np.frombuffer(t, np.int64))
+            hits.append(np.frombuffer(h, np.uint32))
             numbers.append(np.full(len(texts[-1]), number, np.int32))
             ends = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64).tolist()
             bits += [packed[a:b] for a, b in zip([0, *ends], ends)]
@@ -137,12 +138,12 @@ def _by_text(batches):
         first = np.flatnonzero(np.append(True, texts[1:] != texts[:-1]))
         at = pa.array(np.append(first, len(texts)), pa.int32())
         yield pa.RecordBatch.from_arrays([
-            pa.array(texts[first]), pa.ListArray.from_arrays(at, pa.array(np.concatenate(numbers)[order])),
-            pa.ListArray.from_arrays(at, pa.array([bits[i] for i in order], pa.binary()))], ["text", "numbers", "bits"])
+            pa.array(texts[first]), pa.array(np.add.reduceat(np.concatenate(hits)[order], first, dtype=np.int64)), pa.ListArray.from_arrays(at, pa.array(np.concatenate(numbers)[order])),
+            pa.ListArray.from_arrays(at, pa.array([bits[i] for i in order], pa.binary()))], ["text", "hits", "numbers", "bits"])
 
 
 def by_text(answers: DataFrame, n: int) -> DataFrame:
-    """(text, numbers, bits): all answers of a text in one row."""
+    """(text, hits, numbers, bits): all answers of a text in one row, and how many of its hashes they hit."""
     return to_buckets(answers, n).mapInArrow(_by_text, MARKS)
 
 
