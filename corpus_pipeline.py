@@ -13,7 +13,7 @@ from passage_engine.llm.byte_pairs import round_trip
 from passage_engine.llm.decontamination import find_contamination, without_spans
 from passage_engine.llm.near_duplicates import link_near_duplicates
 from passage_engine.llm.repeats import remove_repeats
-from passage_engine.llm.toxicity import classify_toxicity, labelled_texts
+from passage_engine.llm.toxicity import classify_toxicity
 from passage_engine.session import read_table, work_location
 
 
@@ -27,7 +27,7 @@ def _with_texts(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain does not reject."""
-    verdict = classify_toxicity(docs, labelled_texts(docs, read_table(spark, sf_dir, "labels")))
+    verdict = classify_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.join(verdict.where("toxic").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

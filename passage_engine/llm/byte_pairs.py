@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from passage_engine.llm import words as w
 from passage_engine.llm.steps import documents
 from passage_engine.session import read_table
 
@@ -37,6 +38,13 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def _small(batches, column: str):
+    """The batches in slices of a few megabytes, which bounds what a worker holds besides its input."""
+    for batch in batches:
+        for row, _, at in w.slices(batch.column(column), 2 << 20):
+            yield batch.slice(row, len(at) - 1)
+
+
 def _boundaries(text: str, base: int, last: bool) -> list[int]:
     """Ends of the final pre-tokens that part the text safely: behind a character that is no white space."""
     import regex
@@ -95,7 +103,7 @@ def encode(docs: DataFrame, ranks_path: str, chunk: int = CHUNK, overlap: int =
 
     def ids(batches):
         encoding = _encoding(ranks.value)
-        for batch in batches:
+        for batch in _small(batches, "text"):
             out = [np.array(encoding.encode_ordinary(t or ""), _ID).tobytes() for t in batch.column("text").to_pylist()]
             keep = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(out, pa.binary())], [*keep, "ids"])
@@ -127,7 +135,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def back(batches):
         encoding = _encoding(ranks.value)
-        for batch in batches:
+        for batch in _small(batches, "ids"):
             out = [encoding.decode_bytes(np.frombuffer(x or b"", _ID).tolist()) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(out, pa.binary())],
                                              ["doc_id", "ids", "bytes"])

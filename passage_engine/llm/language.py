@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passage_engine.llm import words as w
-from passage_engine.llm.steps import documents
+from passage_engine.llm.steps import documents, some_rows
 from passage_engine.session import read_table
 
 UNKNOWN = "und"
@@ -225,7 +225,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, most_docs: int = TR
     doc_id and text; other columns are ignored.
     """
     sample = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sample = sample.orderBy(F.xxhash64("text"), "text", "lang").limit(most_docs).toArrow()
+    sample = some_rows(sample, most_docs, "text", "lang").toArrow()
     model = fit(sample.column("text").combine_chunks(), sample.column("lang").to_pylist())
     model = docs.sparkSession.sparkContext.broadcast(model)
     return documents(docs).mapInArrow(_label(model), "doc_id long, lang_pred string, score double")

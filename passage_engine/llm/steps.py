@@ -41,6 +41,18 @@ def documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id is not null")
 
 
+def some_rows(df: DataFrame, most: int, *key: str) -> DataFrame:
+    """At most `most` rows of df, always the same ones: those with the smallest hash of the key columns.
+
+    Of a large table only about twice as many are looked at more closely, so
+    little is moved however many tasks read it.
+    """
+    total, order = df.count(), F.xxhash64(*key)
+    if total > 2 * most:
+        df = df.where(F.pmod(order, F.lit(total)) < 2 * most)
+    return df.orderBy(order, *key).limit(most)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int = 8 << 20) -> Iterator[pa.Table]:
     """Tables of about `least` bytes from rows sorted by key, each holding all rows of its keys."""
     held, size = [], 0

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passage_engine.llm import words as w
-from passage_engine.llm.steps import documents
+from passage_engine.llm.steps import documents, some_rows
 from passage_engine.session import read_table
 
 #: English words that name a person as bad, and that call something worthless.  In labelled toxic
@@ -139,20 +139,21 @@ def _classify(chain, names):
     return run
 
 
-def classify_toxicity(docs: DataFrame, labelled: DataFrame, most_rows: int = TRAINING_ROWS, threshold: float = THRESHOLD) -> DataFrame:
+def classify_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id, a probability for each category (p_insult, ...), and the verdict `toxic`.
 
-    labelled has text and toxic (0 or 1).  The chain learns from at most
-    most_rows of either kind, picked by a hash of the text.  Without both
-    kinds nothing is called toxic.  A null text counts as empty.  docs needs
+    labels has doc_id and toxic (0 or 1) for some of docs.  The chain learns
+    from at most most_rows of either kind, picked by a hash of the id.  Without
+    both kinds nothing is called toxic.  A null text counts as empty.  docs needs
     doc_id and text; other columns are ignored.
     """
-    rows = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    order = [F.xxhash64("text"), F.col("text")]
-    sample = rows.where("toxic = 1").orderBy(*order).limit(most_rows).unionAll(rows.where("toxic = 0").orderBy(*order).limit(most_rows))
+    rows = labels.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = some_rows(rows.where("toxic = 1"), most_rows, "doc_id").unionAll(some_rows(rows.where("toxic = 0"), most_rows, "doc_id"))
+    # At most two times most_rows ids, so they can go to every task.
+    sample = documents(docs).join(F.broadcast(chosen), "doc_id").where("text is not null")
     words = F.split(F.lower("text"), "[^a-z]+")
     finer = [(F.arrays_overlap(words, F.lit(list(x))) & (F.col("toxic") == 1)).cast("int").alias(name) for name, x in (("insult", INSULTS), ("contempt", CONTEMPT))]
-    sample = sample.select("text", *finer, "toxic").orderBy(*order).toArrow()
+    sample = sample.select("text", *finer, "toxic").orderBy(F.xxhash64("text"), "text", "toxic").toArrow()
     labels = np.stack([sample.column(c).to_numpy() for c in CATEGORIES], axis=1)
     chain = docs.sparkSession.sparkContext.broadcast(fit(sample.column("text").combine_chunks(), labels))
     names = [f"p_{c}" for c in CATEGORIES]
@@ -160,12 +161,6 @@ def classify_toxicity(docs: DataFrame, labelled: DataFrame, most_rows: int = TRA
     return found.withColumn("toxic", F.col(names[-1]) >= threshold)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of labelled documents with their toxic label."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic")
-
-
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
-    docs = read_table(spark, sf_dir, "documents")
-    return classify_toxicity(docs, labelled_texts(docs, read_table(spark, sf_dir, "labels")))
+    return classify_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
