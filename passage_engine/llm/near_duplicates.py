@@ -9,8 +9,6 @@ nodes whose members could not overlap enough is dropped with all below it.
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
