@@ -68,31 +68,3 @@ def squared_distance(a: Column | str, b: Column | str) -> Column:
         _col(a), _col(b), lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))
     )
     return F.aggregate(diffs, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-
-
-def cosine(a: Column | str, b: Column | str, a_norm: Column | None = None, b_norm: Column | None = None) -> Column:
-    """Raw cosine in double; NULL when either vector is all zero.
-
-    Pass precomputed double norms to avoid recomputing them per pair.
-    """
-    na = a_norm if a_norm is not None else F.sqrt(sum_squares(a))
-    nb = b_norm if b_norm is not None else F.sqrt(sum_squares(b))
-    return F.when((na == 0) | (nb == 0), F.lit(None).cast("double")).otherwise(dot(a, b) / (na * nb))
-
-
-def score_from_parts(metric: str, d: Column, cos: Column | None, sq_dist: Column | None) -> Column:
-    """Similarity score in which higher is better, from a dot product, cosine or distance.
-
-    cosine: (1 + cos) / 2; dot: max(0, (1 + dot) / 2); l2: 1 / (1 + squared distance).
-    """
-    m = check_metric(metric)
-    if m == "cosine":
-        return (F.lit(1.0) + cos) / 2.0
-    if m == "dot":
-        return F.greatest(F.lit(0.0), (F.lit(1.0) + d) / 2.0)
-    return F.lit(1.0) / (F.lit(1.0) + sq_dist)
-
-
-def mean_vector(col_name: str, dim: int) -> list[Column]:
-    """Aggregate expressions for the element-wise mean of fixed-length vectors."""
-    return [F.avg(F.col(col_name)[i]).alias(f"_m{i}") for i in range(dim)]

@@ -29,7 +29,7 @@ from passage_engine.operators.chunking import (
 from passage_engine.operators.documents import latest_extraction_per_path
 from passage_engine.operators.embedding import HashingEmbedder
 from passage_engine.operators.records import assign_shard, drop_empty_vectors, normalize_vectors
-from passage_engine.session import spread
+from passage_engine.session import spread_rows
 from passage_engine.sources.files import extract_text, load_files
 from passage_engine.sources.index_store import WriteReport, read_index_rows, write_index
 from passage_engine.sources.manifest import clean_manifest, duplicate_doc_ids
@@ -76,7 +76,7 @@ def index_rows_from_documents(docs: DataFrame, params: ChunkParams | None = None
     """
     p = params or ChunkParams()
     metric = check_metric(p.metric)
-    chunks = chunk_table(spread(docs), [key_col], text_col, p.window, p.overlap, p.tail, p.min_chars)
+    chunks = chunk_table(spread_rows(docs), [key_col], text_col, p.window, p.overlap, p.tail, p.min_chars)
     if key_col != "doc_id":
         chunks = chunks.withColumnRenamed(key_col, "doc_id")
     embedded = p.embedder.embed(chunks.select("doc_id", "chunk_id", "text"), text_col="text", vec_col="vec",

@@ -49,10 +49,7 @@ def append_documents(extractions: DataFrame, index_path: str, params: ChunkParam
     docs, _ = documents_from_extractions(extractions)
     rows = index_rows_from_documents(docs, ChunkParams(p.window, p.overlap, p.min_chars, p.tail, meta.shards,
                                                        p.metric, p.embedder, p.batch_size))
-    report = write_index(rows, index_path, p.metric, p.model, meta.shards, "append", p.dimension)
-    before = sum(report.per_shard.values()) - report.rows_written
-    if before < 0:
-        raise RuntimeError("stored rows fewer than rows appended")
+    write_index(rows, index_path, p.metric, p.model, meta.shards, "append", p.dimension)
     return read_index_rows(spark, index_path)
 
 
@@ -71,7 +68,8 @@ def upsert_documents(extractions: DataFrame, index_path: str,
     Only the shards holding an affected document (where its old rows are, or
     where its new rows go) are rewritten, with dynamic partition overwrite;
     the other shard folders are not touched.  A document whose new text gives
-    no chunks loses all its rows.  Running twice equals running once.
+    no chunks loses all its rows.  Running twice equals running once.  An id
+    that two paths share is rejected, as in a build: its stored rows stay.
     """
     spark = extractions.sparkSession
     p = params or ChunkParams()
@@ -79,7 +77,8 @@ def upsert_documents(extractions: DataFrame, index_path: str,
     if meta is None:
         raise FileNotFoundError(f"no index at {index_path}")
     check_compatible(meta, p.metric, p.dimension)
-    current = latest_current_documents(extractions)
+    _, rejected = documents_from_extractions(extractions)
+    current = latest_current_documents(extractions).join(rejected.select("doc_id"), "doc_id", "left_anti")
     changed = current.select("doc_id").distinct()
     docs = current.filter(F.col("_usable")).select("doc_id", "path", "text")
     p_idx = ChunkParams(p.window, p.overlap, p.min_chars, p.tail, meta.shards, p.metric, p.embedder, p.batch_size)
@@ -120,20 +119,20 @@ def _overwrite_shards(staged: DataFrame, index_path: str, shards: list[int]) ->
 
     Dynamic partition overwrite replaces only the shards present in the
     staged rows and leaves every other folder alone.  It cannot empty a
-    shard, so when a listed shard ends with no rows the whole data folder is
-    overwritten instead, from the staged rows plus the untouched shards.
+    shard, so when a listed shard ends with no rows a new version of the whole
+    index is written instead, from the staged rows plus the untouched shards.
     """
     spark = staged.sparkSession
     present = {r["shard"] for r in staged.select("shard").distinct().collect()}
-    writer_rows = staged
-    mode = "dynamic"
+    meta = read_meta(spark, index_path)
     if set(shards) - present:
         untouched = read_index_rows(spark, index_path).filter(~F.col("shard").isin(shards))
-        writer_rows = untouched.select(*INDEX_COLUMNS).unionByName(staged).checkpoint()
-        mode = "static"
-    (writer_rows.sortWithinPartitions("shard", "doc_id", "chunk_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy("shard").parquet(data_path(index_path)))
+        write_index(untouched.select(*INDEX_COLUMNS).unionByName(staged), index_path, meta.metric, meta.model,
+                    meta.shards, "overwrite", meta.dimension)
+        return
+    (staged.sortWithinPartitions("shard", "doc_id", "chunk_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("shard").parquet(data_path(index_path, meta)))
 
 
 def reembed_index(index_path: str, spark: SparkSession, embedder=None, metric: str | None = None,
@@ -203,6 +202,15 @@ def _progress_folder(spark: SparkSession, index_path: str, work_dir: str | None)
     return os.path.join(checkpoint_root(spark), "resumable-builds", key)
 
 
+def _fingerprint(docs: DataFrame, params: ChunkParams, units: int) -> str:
+    """Names one input with one set of parameters, whatever the order of its rows."""
+    text = F.struct("doc_id", "path", "text")
+    n, total = docs.agg(F.count(F.lit(1)), F.sum(F.xxhash64(text).cast("decimal(38,0)"))).first()
+    named = (n, total, units, params.window, params.overlap, params.min_chars, params.tail, params.shards, params.metric,
+             params.model, params.dimension)
+    return hashlib.sha256(repr(named).encode()).hexdigest()[:24]
+
+
 def _committed_units(spark: SparkSession, progress: str) -> set[int]:
     marks = os.path.join(progress, "committed")
     if not path_exists(spark, marks):
@@ -232,14 +240,15 @@ def build_index_resumable(extractions: DataFrame, index_path: str, params: Chunk
     files).  When every unit is recorded, one final committed job publishes
     the staged rows as the index, so no reader ever sees a partial build.
     Staging and progress live under ``work_dir`` (by default a folder of the
-    shared checkpoint area derived from ``index_path``); they are kept after
-    publishing so a repeated run is a cheap no-op.
+    shared checkpoint area derived from ``index_path``), in a folder for each
+    input and set of parameters: a restart goes on only where both are the
+    same, and a changed input is built anew.
     """
     spark = extractions.sparkSession
     p = params or ChunkParams()
-    progress = _progress_folder(spark, index_path, work_dir)
-    staging = os.path.join(progress, "staged")
     docs, _ = documents_from_extractions(extractions)
+    progress = os.path.join(_progress_folder(spark, index_path, work_dir), _fingerprint(docs, p, units))
+    staging = os.path.join(progress, "staged")
     docs = docs.withColumn("_unit", F.pmod(F.xxhash64("doc_id"), F.lit(units)).cast("int"))
     done = _committed_units(spark, progress)
     newly = 0

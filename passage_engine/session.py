@@ -71,6 +71,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_rows(df):
+    """Deal rows out evenly before heavy work on each, whatever plan they come from.
+
+    Unlike :func:`spread` this never looks at the partitions of a derived
+    table, which would run everything above it once more.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df):
     """Repartition a table that arrives in fewer partitions than the cluster can run at once.
 

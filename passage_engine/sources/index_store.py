@@ -2,24 +2,28 @@
 
 Layout under an index folder::
 
-    <index>/data/shard=<n>/part-*.parquet   doc_id, chunk_id, text, vec
-    <index>/meta/part-*.json                one row: metric, dimension, model,
-                                            shards, schema
+    <index>/<data>/shard=<n>/part-*.parquet  doc_id, chunk_id, text, vec
+    <index>/meta/part-*.json                 metric, dimension, model, shards,
+                                             schema, and the data folder in use
 
 A shard is a partition folder, so a document (which always routes to one
 shard) is stored whole in one place, and shards can be listed, pruned or
 rewritten on their own.  Writes go through Spark's file commit protocol on
 shared storage: a failed or retried task never leaves visible duplicates.
 
-Overwrite replaces the whole index (every shard folder and the meta record);
-append adds files under the existing shard folders after checking that the
-new rows' metric and dimension equal the stored meta.
+Overwrite writes all rows to a new data folder and only then adds a meta record
+that names it; the newest record counts.  A build that fails leaves the old
+rows and the old meta in use, and so does one still running.  The folder of the
+earlier version is kept for readers that have it open.  Append adds files under
+the existing shard folders after checking that the new rows' metric and
+dimension equal the stored meta.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,14 +44,21 @@ class IndexMeta:
     shards: int
     schema: str = INDEX_SCHEMA
     version: int = FORMAT_VERSION
+    data: str = "data"
+    commit: int = 0
+
+
+META_SCHEMA = ("metric string, dimension int, model string, shards int, schema string, version int, "
+               "data string, commit int")
 
 
 class IndexMismatch(ValueError):
     """New rows or queries disagree with the stored index meta."""
 
 
-def data_path(index_path: str) -> str:
-    return os.path.join(index_path, "data")
+def data_path(index_path: str, meta: IndexMeta | None) -> str:
+    """The data folder that the meta names."""
+    return os.path.join(index_path, meta.data if meta else "data")
 
 
 def meta_path(index_path: str) -> str:
@@ -70,21 +81,17 @@ def read_meta(spark: SparkSession, index_path: str) -> IndexMeta | None:
     mp = meta_path(index_path)
     if not path_exists(spark, mp):
         return None
-    rows = spark.read.schema(
-        "metric string, dimension int, model string, shards int, schema string, version int"
-    ).json(mp).collect()
-    if not rows:
+    r = spark.read.schema(META_SCHEMA).json(mp).orderBy(F.desc_nulls_last("commit")).first()
+    if r is None:
         return None
-    r = rows[0]
-    return IndexMeta(r.metric, r.dimension, r.model, r.shards, r.schema or INDEX_SCHEMA, r.version or FORMAT_VERSION)
+    return IndexMeta(r.metric, r.dimension, r.model, r.shards, r.schema or INDEX_SCHEMA, r.version or FORMAT_VERSION,
+                     r.data or "data", r.commit or 0)
 
 
 def write_meta(spark: SparkSession, index_path: str, meta: IndexMeta) -> None:
-    row = asdict(meta)
-    df = spark.createDataFrame(
-        [row], "metric string, dimension int, model string, shards int, schema string, version int"
-    )
-    df.coalesce(1).write.mode("overwrite").json(meta_path(index_path))
+    """Add a meta record; it takes effect when its file appears."""
+    df = spark.createDataFrame([asdict(meta)], META_SCHEMA)
+    df.coalesce(1).write.mode("append").json(meta_path(index_path))
 
 
 def vector_dimensions(records: DataFrame, vec_col: str = "vec") -> list[int]:
@@ -132,24 +139,24 @@ def write_index(records: DataFrame, index_path: str, metric: str = "cosine", mod
         if shards != existing.shards:
             raise IndexMismatch(f"shard count {shards} differs from the index's {existing.shards}")
     schema_json = records.select(*INDEX_COLUMNS).schema.json()
-    meta = IndexMeta(metric, dim if dim is not None else (existing.dimension if existing else 0), model, shards,
-                     schema_json)
+    meta = existing
     if mode == "overwrite" or existing is None:
-        # The meta goes first so a concurrent reader never sees rows without it;
-        # an overwrite replaces it together with every shard folder.
-        write_meta(spark, index_path, meta)
+        meta = IndexMeta(metric, dim if dim is not None else (existing.dimension if existing else 0), model, shards,
+                         schema_json, data=f"data-{uuid.uuid4().hex}", commit=existing.commit + 1 if existing else 1)
+    before = read_index_rows(spark, index_path).count() if meta is existing else 0
 
     obs = Observation("index_write")
     rows = records.select(*INDEX_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
     (rows.sortWithinPartitions("shard", "doc_id", "chunk_id")
-     .write.mode(mode).option("partitionOverwriteMode", "static")
-     .partitionBy("shard").parquet(data_path(index_path)))
+     .write.mode("append").partitionBy("shard").parquet(data_path(index_path, meta)))
     written = int(obs.get["rows"])
+    if meta is not existing:
+        write_meta(spark, index_path, meta)
     stored = read_index_rows(spark, index_path)
     per_shard = {r["shard"]: r["count"] for r in stored.groupBy("shard").count().collect()}
     total = sum(per_shard.values())
-    if mode == "overwrite" and total != written:
-        raise RuntimeError(f"index holds {total} rows after writing {written}")
+    if total != before + written:
+        raise RuntimeError(f"index holds {total} rows after writing {written} to {before}")
     return WriteReport(written, total, per_shard)
 
 
@@ -169,7 +176,7 @@ def read_index_rows(spark: SparkSession, index_path: str, skip_corrupt: bool = F
     """
     meta = read_meta(spark, index_path)
     schema = _schema_of(meta)
-    dp = data_path(index_path)
+    dp = data_path(index_path, meta)
     if not path_exists(spark, dp):
         if meta is None:
             raise FileNotFoundError(f"no index at {index_path}")
@@ -180,24 +187,42 @@ def read_index_rows(spark: SparkSession, index_path: str, skip_corrupt: bool = F
     return reader.parquet(dp).select(*INDEX_COLUMNS)
 
 
+def unreadable_files(spark: SparkSession, index_path: str) -> DataFrame:
+    """The paths of the stored files that cannot be read to their end."""
+
+    def whole(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            good = []
+            for path, content in zip(*(batch.column(c).to_pylist() for c in ("path", "content"))):
+                try:
+                    for _ in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
+                        pass
+                except (OSError, ValueError):
+                    continue
+                good.append(path)
+            yield pa.RecordBatch.from_arrays([pa.array(good, pa.string())], ["path"])
+
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .option("ignoreCorruptFiles", "true").load(data_path(index_path, read_meta(spark, index_path))))
+    return files.select("path").join(files.select("path", "content").mapInArrow(whole, "path string"), "path", "left_anti")
+
+
 @dataclass
 class StoredIndex:
-    """Index rows and their meta, as searched."""
+    """Index rows and their meta, as searched; skipped names the files left out, if that was asked for."""
 
     rows: DataFrame
     meta: IndexMeta
     path: str | None = None
+    skipped: DataFrame | None = None
 
 
 def read_index(spark: SparkSession, index_path: str, skip_corrupt: bool = False) -> StoredIndex:
     meta = read_meta(spark, index_path)
     if meta is None:
         raise FileNotFoundError(f"no index meta at {index_path}")
-    return StoredIndex(read_index_rows(spark, index_path, skip_corrupt), meta, index_path)
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created (used for its own staging areas only)."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+    return StoredIndex(read_index_rows(spark, index_path, skip_corrupt), meta, index_path,
+                       unreadable_files(spark, index_path) if skip_corrupt else None)

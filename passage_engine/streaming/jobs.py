@@ -39,7 +39,7 @@ from passage_engine.sources.index_store import (
     StoredIndex,
     data_path,
     path_exists,
-    read_index_rows,
+    read_meta,
     write_meta,
 )
 from passage_engine.sources.manifest import clean_manifest
@@ -108,13 +108,16 @@ def stream_index_records(lines: DataFrame, index_path: str, quarantine_path: str
     last committed batch.
     """
     spark = lines.sparkSession
-    write_meta(spark, index_path, meta or IndexMeta("cosine", 64, "unknown", 8))
+    stored = read_meta(spark, index_path)
+    if stored is None:
+        stored = meta or IndexMeta("cosine", 64, "unknown", 8)
+        write_meta(spark, index_path, stored)
     parsed = parse_record_lines(lines)
     good = parsed.filter(F.col("reason").isNull()).select(*INDEX_COLUMNS)
     bad = parsed.filter(F.col("reason").isNotNull()).select("line_no", "shard", "reason")
     q1 = _run(good.writeStream.format("parquet").partitionBy("shard")
               .option("checkpointLocation", os.path.join(checkpoint, "rows"))
-              .option("path", data_path(index_path)), available_now)
+              .option("path", data_path(index_path, stored)), available_now)
     q2 = _run(bad.writeStream.format("parquet")
               .option("checkpointLocation", os.path.join(checkpoint, "quarantine"))
               .option("path", quarantine_path), available_now)
@@ -210,6 +213,10 @@ def stream_build_from_manifest(manifest_lines: DataFrame, files: DataFrame, out_
         single = counts.filter(F.col("n") == 1).select("doc_id")
         rows = index_rows_from_documents(docs.join(single, "doc_id", "left_semi"), p)
         rows.write.mode("overwrite").parquet(_batch_folder(os.path.join(out_path, "rows"), batch_id))
+        # A path is reported in the batch that first lists it, and once.
+        first = history.groupBy("path").agg(F.min("batch_id").alias("b")).filter(F.col("b") == batch_id).select("path")
+        missing, errors = (x.join(first, "path", "left_semi").groupBy("path").agg(F.min_by(F.struct("*"), "line_no").alias("r"))
+                           .select("r.*").select(*x.columns) for x in (missing, errors))
         missing.write.mode("overwrite").parquet(_batch_folder(os.path.join(out_path, "missing"), batch_id))
         errors.write.mode("overwrite").parquet(_batch_folder(os.path.join(out_path, "errors"), batch_id))
 
@@ -230,7 +237,3 @@ def manifest_reports(spark: SparkSession, out_path: str) -> dict:
         "errors": read_batches(spark, os.path.join(out_path, "errors"), "line_no bigint, path string, error string"),
         "rejected": read_batches(spark, os.path.join(out_path, "rejected"), "doc_id string, n bigint"),
     }
-
-
-def stored_stream_rows(spark: SparkSession, index_path: str) -> DataFrame:
-    return read_index_rows(spark, index_path)

@@ -98,3 +98,52 @@ def test_resumed_build_equals_one_run(spark, scratch):
             build_index_resumable(ext, path, units=6, work_dir=work, stop_after_units=stop)
     resumed = sorted(map(tuple, build_index_resumable(ext, path, units=6, work_dir=work).collect()))
     assert resumed == whole
+
+
+class _FailingEmbedder:
+    """Stands in for a model whose server goes away while an index is being written."""
+
+    model, dim = "failing", 64
+
+    def embed(self, df, text_col="text", vec_col="vec", batch_size=None):
+        return df.withColumn(vec_col, F.raise_error(F.lit("the model is gone")).cast("array<float>"))
+
+
+def test_failed_overwrite_leaves_the_old_index(spark, scratch):
+    path = scratch + "/idx"
+    build_index_from_documents(_docs(spark), path, ChunkParams(shards=2))
+    before, meta = sorted(map(tuple, read_index(spark, path).rows.collect())), read_index(spark, path).meta
+    with pytest.raises(Exception, match="the model is gone"):
+        build_index_from_documents(_docs(spark, 3), path, ChunkParams(shards=4, embedder=_FailingEmbedder()))
+    after = read_index(spark, path)
+    assert after.meta == meta and sorted(map(tuple, after.rows.collect())) == before
+
+
+def test_restartable_build_takes_up_new_input(spark, scratch):
+    path = scratch + "/idx"
+    for name in ("a", "b"):
+        rows = build_index_resumable(_extractions(spark, [(f"/c/{name}.pdf", _text(3), 0)]), path, units=2, work_dir=scratch + "/work")
+        assert {r.doc_id for r in rows.collect()} == {f"{name}.pdf"}
+
+
+def test_upsert_rejects_an_id_of_two_paths(spark, scratch):
+    path = scratch + "/idx"
+    build_index_from_texts(_extractions(spark, [("/c/b.pdf", _text(1), 0), ("/c/a.pdf", _text(2), 0)]), path)
+    before = sorted(map(tuple, read_index(spark, path).rows.collect()))
+    rows, report = upsert_documents(_extractions(spark, [("/x/b.pdf", _text(5), 0), ("/y/b.pdf", _text(6), 0)]), path)
+    assert sorted(map(tuple, rows.collect())) == before and (report.replaced, report.added, report.emptied) == (0, 0, 0)
+
+
+def test_unreadable_files_are_skipped_only_when_asked_and_named(spark, scratch):
+    import glob
+
+    path = scratch + "/idx"
+    build_index_from_documents(_docs(spark), path, ChunkParams(shards=4))
+    broken = sorted(glob.glob(f"{path}/data*/shard=*/*.parquet"))[0]
+    with open(broken, "wb") as f:
+        f.write(b"made up for the test: no Parquet file")
+    with pytest.raises(Exception):
+        read_index(spark, path).rows.collect()
+    index = read_index(spark, path, skip_corrupt=True)
+    assert 0 < len(index.rows.collect())
+    assert [r.path.rpartition("/")[2] for r in index.skipped.collect()] == [broken.rpartition("/")[2]]
