@@ -193,6 +193,29 @@ def export_index_records(rows: DataFrame, out_path: str) -> DataFrame:
     return rows.sparkSession.read.text(out_path)
 
 
+def records_round_trip(rows: DataFrame, out_path: str, rejected_path: str) -> DataFrame:
+    """Export index rows as JSON lines, import them again, and fail unless every row came back as it was.
+
+    Rows whose vector is empty or holds a NULL, NaN or infinite element are no
+    valid records; the import sets them aside under ``rejected_path`` with the
+    reason.
+    """
+    columns = ["doc_id", "chunk_id", "text", "vec"]
+    lines = export_index_records(rows, out_path).select(F.monotonically_increasing_id().alias("line_no"),
+                                                        F.lit(None).cast("int").alias("shard"), F.col("value").alias("line"))
+    parsed = parse_record_lines(lines).checkpoint()
+    bad_records(parsed).select("line_no", "reason").write.mode("overwrite").parquet(rejected_path)
+    back = good_records(parsed).select(*columns)
+    usable = (F.size("vec") > 0) & F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+    def state(df: DataFrame):
+        return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+
+    if state(rows.filter(usable)) != state(back):
+        raise RuntimeError("the rows read back differ from the rows written")
+    return back
+
+
 # --- Resumable build ---------------------------------------------------------
 
 def _progress_folder(spark: SparkSession, index_path: str, work_dir: str | None) -> str:

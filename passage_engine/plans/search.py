@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passage_engine.functions.vectors import check_metric
+from passage_engine.functions.vectors import METRICS, check_metric
 from passage_engine.operators.embedding import HashingEmbedder, embed_queries
 from passage_engine.operators.search import (
     DEFAULT_K,
@@ -64,6 +64,35 @@ def search_index(index: StoredIndex, query_log: DataFrame, metric: str | None =
     return hits.select(*HIT_COLUMNS)
 
 
+def search_named_indexes(query_log: DataFrame, metas: DataFrame, rows_of, embedder=None) -> DataFrame:
+    """Answer each request from the index that its ``index_dir`` names, with that index's own metric.
+
+    ``metas`` holds the meta record of every index (``index_dir, metric, dim,
+    model``), a small table; ``rows_of(index_dir)`` gives an index's rows.
+    A request whose index has no record, an unknown metric, or vectors of
+    another dimension or model than the embedder's is refused before any
+    scoring: it gives one row with rank 0 and the reason in ``error``.
+    """
+    embedder = embedder or HashingEmbedder(64)
+    family = embedder.model.partition("-")[0]
+    metric = F.lower("metric")
+    reason = (F.when(F.col("_known").isNull(), "meta")
+              .when(~F.coalesce(metric.isin(*METRICS), F.lit(False)), "metric")
+              .when(~F.coalesce(F.col("dim") == embedder.dim, F.lit(False)), "dimension")
+              .when(~F.coalesce(F.col("model") == family, F.lit(False)), "model"))
+    known = metas.select("index_dir", metric.alias("metric"), "dim", "model", F.lit(True).alias("_known"))
+    requests = parse_query_requests(query_log).filter("valid").join(F.broadcast(known), "index_dir", "left").withColumn("error", reason)
+    nothing = {"score": "double", "doc_id": "string", "chunk_id": "int", "snippet": "string"}
+    out = requests.filter(F.col("error").isNotNull()).select(
+        "query_id", F.lit(0).alias("rank"), *(F.lit(None).cast(t).alias(c) for c, t in nothing.items()), "error")
+    usable = requests.filter(F.col("error").isNull()).select("index_dir", "metric").distinct().collect()
+    for r in sorted(usable):
+        index = declare_index(rows_of(r.index_dir), r.metric, embedder.dim, embedder.model)
+        hits = search_index(index, query_log.filter(F.col("index_dir") == r.index_dir), r.metric, embedder)
+        out = out.unionByName(hits.withColumn("error", F.lit(None).cast("string")))
+    return out
+
+
 def search_documents(docs: DataFrame, query_texts: DataFrame, k: int = 5, params=None,
                      key_col: str = "doc_id", query_key: str = "item_id",
                      snippet_chars: int = SNIPPET_CHARS) -> DataFrame:

@@ -14,6 +14,7 @@ Tables used:
 * ``chunk_records (line_no, shard, line)``: JSON chunk records;
 * ``index_rows (doc_id, chunk_id, text, vec, shard)``: a stored index;
 * ``query_log (query_id, query_text, k_arg, index_dir, asked_at)``;
+* ``index_meta (index_dir, metric, dim, model, ...)`` and ``side_index_rows``: the other indexes;
 * ``token_vectors (token, vec)``, ``similarity_pairs``, ``analogy_questions``;
 * ``documents (doc_id, text, ...)`` and ``benchmark (item_id, text)``.
 """
@@ -35,6 +36,7 @@ from passage_engine.sources import records as record_io
 from passage_engine.streaming import jobs as streams
 
 DEFAULT_SCAN_FOLDER = "/corpus/theses/2020"
+MAIN_INDEX = "/indexes/main"
 IVF_CELLS = 64
 IVF_PROBES = 12
 
@@ -117,7 +119,7 @@ def build_single_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.rows
 
 
-def build_reference_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_with_sliding_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _t(spark, tables_dir, "documents").select("doc_id", "text")
     out = build.build_index_from_documents(docs, _loc(spark, "index-slide"), build.ChunkParams(tail="slide"))
     return out.rows
@@ -157,6 +159,11 @@ def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("doc_id", "chunk_id", "text", "vec")
 
 
+def records_written_and_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index exported as JSON lines and imported again, checked row by row."""
+    return maintain.records_round_trip(_t(spark, tables_dir, "index_rows"), _loc(spark, "records"), _loc(spark, "records-rejected"))
+
+
 def reembed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintain.reembed_rows(_t(spark, tables_dir, "index_rows"), _loc(spark, "index-reembedded"))
 
@@ -179,6 +186,12 @@ def chunks_slide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunking.chunk_documents(_texts(spark, tables_dir), ["extract_id"], tail="slide")
 
 
+def chunks_custom_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of up to 1,600 characters that share 240, with their place in the text."""
+    pieces = chunking.chunk_documents(_texts(spark, tables_dir), ["extract_id"], window=1600, overlap=240)
+    return pieces.select("extract_id", "raw_pos", "start", "text")
+
+
 def kept_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunking.filter_chunks(chunks_stop(spark, tables_dir)).select("extract_id", "raw_pos", "text")
 
@@ -279,6 +292,18 @@ def search_logged_queries_l2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_jobs.search_index(_declared(spark, tables_dir, "l2"), _t(spark, tables_dir, "query_log"), "L2")
 
 
+def search_each_named_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged query against the index it names, by that index's stored meta."""
+    side = _t(spark, tables_dir, "side_index_rows")
+
+    def rows_of(index_dir: str) -> DataFrame:
+        if index_dir == MAIN_INDEX:
+            return _t(spark, tables_dir, "index_rows")
+        return side.filter(F.col("index_dir") == index_dir).drop("index_dir")
+
+    return search_jobs.search_named_indexes(_t(spark, tables_dir, "query_log"), _t(spark, tables_dir, "index_meta"), rows_of)
+
+
 def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _t(spark, tables_dir, "documents").select("doc_id", "text")
     return search_jobs.search_documents(docs, _t(spark, tables_dir, "benchmark"), k=5)
