@@ -64,3 +64,9 @@ def signed_slot_codes(token_array: Column, dim: int) -> Column:
         return F.when(F.floor(h / dim) % 2 == 0, slot1).otherwise(-slot1)
 
     return F.transform(token_array, code)
+
+
+def content_digest(text: str = "text", vec: str = "vec") -> Column:
+    """SHA-256 of a chunk's text and vector; equal content, -0.0 taken as 0.0, gives equal digests."""
+    numbers = F.transform(vec, lambda x: F.when(x == 0, F.lit(0.0).cast("float")).otherwise(x))
+    return F.sha2(F.to_json(F.struct(F.col(text).alias("t"), numbers.alias("v"))), 256)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passage_engine.functions.hashing import shard_of
+from passage_engine.functions.hashing import content_digest, shard_of
 from passage_engine.functions.text import has_control_char
 from passage_engine.functions.vectors import is_zero_or_empty
 
@@ -39,17 +39,17 @@ def index_integrity_report(index: DataFrame, shards: int = 8) -> DataFrame:
     * ``conflict_keys``: chunk ids carrying more than one distinct (text, vec);
     * ``bad_shard``: any row whose shard differs from the routing hash.
 
-    Two aggregations, first by (doc_id, chunk_id, text, vec, shard) and then by
-    doc_id, both with map-side combining, so a document with very many rows
-    is reduced before its final group is formed.
+    Texts and vectors stay in the scan, which sends on a digest of them.  Each
+    aggregation combines map-side, so a document with very many rows is
+    reduced before its final group is formed.
     """
     rows = index.select(
-        "doc_id", "chunk_id", "text", "vec", "shard",
+        "doc_id", "chunk_id", "shard", content_digest().alias("_content"),
         F.size("vec").alias("_dim"),
         is_zero_or_empty("vec").alias("_zero"),
         has_control_char("text").alias("_ctrl"),
     )
-    by_row = rows.groupBy("doc_id", "chunk_id", "text", "vec", "shard").agg(
+    by_row = rows.groupBy("doc_id", "chunk_id", "_content", "shard").agg(
         F.count(F.lit(1)).alias("_n"),
         F.first("_dim").alias("_dim"),
         F.first("_zero").alias("_zero"),
@@ -58,7 +58,7 @@ def index_integrity_report(index: DataFrame, shards: int = 8) -> DataFrame:
     by_key = by_row.groupBy("doc_id", "chunk_id").agg(
         F.sum("_n").alias("_rows"),
         F.sum(F.col("_n") - 1).alias("_dups"),
-        F.count_distinct(F.struct("text", "vec")).alias("_variants"),
+        F.count_distinct("_content").alias("_variants"),
         F.collect_set("_dim").alias("_dims"),
         F.sum(F.when(F.col("_zero"), F.col("_n")).otherwise(0)).alias("_zeros"),
         F.sum(F.when(F.col("_ctrl"), F.col("_n")).otherwise(0)).alias("_ctrls"),

@@ -69,7 +69,12 @@ def _clean(text: Column, max_repeats: int | None, boilerplate: bool) -> Column:
 
 def _repeat_survivors(lines: Column, max_repeats: int) -> Column:
     """Lines whose value occurs at most ``max_repeats`` times in the document."""
-    return F.filter(lines, lambda x: F.size(F.filter(lines, lambda y: y == x)) <= max_repeats)
+    def kept(ordered: Column) -> Column:
+        # In order, a line with more copies equals the one max_repeats places on.
+        often = F.array_distinct(F.filter(ordered, lambda x, i: F.coalesce(F.get(ordered, i + max_repeats) == x, F.lit(False))))
+        return F.element_at(F.transform(F.array(often), lambda o: F.filter(lines, lambda x: ~F.array_contains(o, x))), 1)
+
+    return F.element_at(F.transform(F.array(F.array_sort(lines)), kept), 1)
 
 
 def drop_repeated_lines(docs: DataFrame, text_col: str = "text", max_repeats: int = 2) -> DataFrame:

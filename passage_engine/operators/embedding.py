@@ -1,6 +1,6 @@
 """Embedding text columns.
 
-Two embedders are provided:
+Three embedders are provided:
 
 * :class:`HashingEmbedder` is the offline default: signed feature hashing of
   lower-cased letter/digit tokens into ``dim`` slots (Weinberger et al., ICML
@@ -14,6 +14,8 @@ Two embedders are provided:
   empty, or a batch answered with the wrong number of vectors is retried one
   text at a time with ``{model, prompt}``; an error there fails the task.
   It runs in ``mapInArrow``, one client per partition.
+* :class:`TokenVectorEmbedder` averages pretrained token vectors, with the same
+  batches and retries.
 
 Embedders are deterministic, but a lazy plan can run a model call more than
 once; persist or write embedded tables before reusing them.
@@ -59,11 +61,11 @@ def _dense_from_codes(dim: int):
 class HashingEmbedder:
     """Offline signed feature-hashing embedder as a column expression."""
 
-    def __init__(self, dim: int = 64):
+    def __init__(self, dim: int = 64, model: str | None = None):
         if dim < 1:
             raise ValueError("dim must be at least 1")
         self.dim = dim
-        self.model = f"hashing-{dim}"
+        self.model = model or f"hashing-{dim}"
 
     def column(self, text: Column | str) -> Column:
         t = F.col(text) if isinstance(text, str) else text
@@ -105,39 +107,44 @@ def _parse_vectors(body: str) -> list[list[float]] | None:
     return None
 
 
-class HttpEmbedder:
-    """Batch client for an embedding service; the transport is injectable for tests."""
+class BatchEmbedder:
+    """Sends texts to a model in batches inside ``mapInArrow``; subclasses say how to ask it.
 
-    def __init__(self, host: str = "http://localhost:11434", model: str = "bge-m3",
-                 path: str = "/api/embeddings", batch_size: int = 2,
-                 transport: Transport | None = None, max_partitions: int | None = None):
-        self.url = host.rstrip("/") + path
-        self.model = model
-        self.batch_size = max(1, int(batch_size))
-        self.transport = transport
-        self.max_partitions = max_partitions
+    ``ask`` gets a list of texts and returns their vectors, or None if it failed.
+    ``ask_one`` does so for a single text.
+    """
+
+    batch_size = 32
+    max_partitions: int | None = None
+
+    def ask(self, texts: Sequence[str]) -> list[list[float]] | None:
+        raise NotImplementedError
+
+    def ask_one(self, text: str) -> list[list[float]] | None:
+        return self.ask([text])
 
     def embed_texts(self, texts: Sequence[str]) -> list[list[float]]:
-        """Vectors for a list of texts; empty input makes no call."""
+        """Vectors for a list of texts; empty input makes no call.
+
+        A batch that fails, is all empty or has another number of vectors is
+        repeated one text at a time, where a failure is an error.
+        """
         if not texts:
             return []
-        send = self.transport or _urllib_transport
-        status, body = send(self.url, {"model": self.model, "input": list(texts)})
-        vecs = _parse_vectors(body) if 200 <= status < 300 else None
+        vecs = self.ask(texts)
         if vecs is not None and len(vecs) == len(texts) and any(len(v) > 0 for v in vecs):
             return vecs
         out = []
         for t in texts:
-            status, body = send(self.url, {"model": self.model, "prompt": t})
-            one = _parse_vectors(body) if 200 <= status < 300 else None
+            one = self.ask_one(t)
             if one is None or len(one) != 1:
-                raise RuntimeError(f"embedding service failed for one text (status {status})")
+                raise RuntimeError("the embedding model failed for one text")
             out.append(one[0])
         return out
 
     def embed(self, df: DataFrame, text_col: str = "text", vec_col: str = "vec",
               batch_size: int | None = None) -> DataFrame:
-        """Add ``vec_col`` by calling the service in batches inside ``mapInArrow``."""
+        """Add ``vec_col`` by asking the model in batches."""
         size = max(1, int(batch_size or self.batch_size))
         out_schema = T.StructType(
             [f for f in df.schema.fields if f.name != vec_col]
@@ -162,43 +169,66 @@ class HttpEmbedder:
         return src.mapInArrow(run, out_schema)
 
 
-class TokenVectorEmbedder:
-    """A trained embedding model given as pretrained token vectors: the mean of a text's token vectors.
+class HttpEmbedder(BatchEmbedder):
+    """Batch client for an embedding service; the transport is injectable for tests."""
+
+    def __init__(self, host: str = "http://localhost:11434", model: str = "bge-m3",
+                 path: str = "/api/embeddings", batch_size: int = 2,
+                 transport: Transport | None = None, max_partitions: int | None = None):
+        self.url = host.rstrip("/") + path
+        self.model = model
+        self.batch_size = max(1, int(batch_size))
+        self.transport = transport
+        self.max_partitions = max_partitions
+
+    def _send(self, payload: dict) -> list[list[float]] | None:
+        status, body = (self.transport or _urllib_transport)(self.url, {"model": self.model, **payload})
+        return _parse_vectors(body) if 200 <= status < 300 else None
+
+    def ask(self, texts: Sequence[str]) -> list[list[float]] | None:
+        return self._send({"input": list(texts)})
+
+    def ask_one(self, text: str) -> list[list[float]] | None:
+        return self._send({"prompt": text})
 
-    Texts are tokenised like the hashing embedder; each occurrence of a token
-    found in the vocabulary contributes its vector, and the text's vector is
-    their mean (the zero vector when no token is known).  The vocabulary is
-    the table's unambiguous tokens with usable vectors of length ``dim``.
 
-    This is a join, not a per-row model call: token occurrences are
-    equi-joined with the vocabulary (a fixed-size table, broadcast only when
-    Spark's size estimate allows) and summed back per text row.  A text's
-    tokens are bounded by its length, so the per-row regrouping is bounded.
+class TokenVectorEmbedder(BatchEmbedder):
+    """A trained model given as token vectors: a text's vector is the mean over its token occurrences.
+
+    Tokens are found as for the hashing embedder and looked up exactly among
+    the table's unambiguous tokens with usable vectors of length ``dim``.  A
+    text without a known token gets an empty vector.  Every worker holds the
+    whole model, so one above ``max_bytes`` is refused.
     """
 
-    def __init__(self, token_vectors: DataFrame, dim: int = 64, name: str = "token-mean"):
+    def __init__(self, token_vectors: DataFrame, dim: int = 64, name: str = "token-mean",
+                 max_bytes: int = 512 * 1024 * 1024):
         from passage_engine.operators.stats import token_vocabulary
 
         self.dim = dim
         self.model = f"{name}-{dim}"
-        self.vocab = token_vocabulary(token_vectors).filter(F.size("vec") == dim)
+        vocab = token_vocabulary(token_vectors).filter(F.size("vec") == dim)
+        size = vocab.agg(F.sum(F.octet_length("token") + 4 * dim)).first()[0] or 0
+        if size > max_bytes:
+            raise ValueError(f"the token vectors take {size} bytes, more than the {max_bytes} a worker may hold")
+        rows = vocab.orderBy("token").toArrow()
+        matrix = np.array(rows.column("vec").to_pylist(), np.float64).reshape(-1, dim)
+        places = {t: i for i, t in enumerate(rows.column("token").to_pylist())}
+        self._vectors = token_vectors.sparkSession.sparkContext.broadcast((places, matrix))
+
+    def ask(self, texts: Sequence[str]) -> list[list[float]]:
+        """``texts`` are tokens with single spaces between them."""
+        places, matrix = self._vectors.value
+        out = []
+        for text in texts:
+            found = sorted(places[t] for t in text.split(" ") if t in places)
+            out.append((matrix[found].sum(axis=0) / len(found)).astype(np.float32).tolist() if found else [])
+        return out
 
     def embed(self, df: DataFrame, text_col: str = "text", vec_col: str = "vec",
               batch_size: int | None = None) -> DataFrame:
-        base = df.drop(vec_col) if vec_col in df.columns else df
-        keyed = base.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
-        occ = keyed.select("_rid", F.explode(tokens(text_col)).alias("token"))
-        found = occ.join(self.vocab, "token")
-        zero = F.array_repeat(F.lit(0.0).cast("double"), self.dim)
-        summed = found.groupBy("_rid").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.aggregate(F.collect_list("vec"), zero,
-                        lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b.cast("double"))).alias("_sum"))
-        mean = F.transform("_sum", lambda x: (x / F.col("_n")).cast("float"))
-        vecs = summed.select("_rid", mean.alias(vec_col))
-        out = keyed.join(vecs, "_rid", "left")
-        empty = F.array_repeat(F.lit(0.0).cast("float"), self.dim)
-        return out.withColumn(vec_col, F.coalesce(F.col(vec_col), empty)).drop("_rid")
+        spaced = df.withColumn("_tokens", F.array_join(tokens(text_col), " "))
+        return super().embed(spaced, "_tokens", vec_col, batch_size).drop("_tokens")
 
 
 def embed_chunks(chunks: DataFrame, embedder=None, text_col: str = "text", vec_col: str = "vec",
@@ -229,4 +259,4 @@ def embed_queries(queries: DataFrame, embedder=None, metric: str = "cosine",
     return out
 
 
-__all__ = ["HashingEmbedder", "HttpEmbedder", "TokenVectorEmbedder", "embed_chunks", "embed_queries", "is_zero_or_empty"]
+__all__ = ["BatchEmbedder", "HashingEmbedder", "HttpEmbedder", "TokenVectorEmbedder", "embed_chunks", "embed_queries", "is_zero_or_empty"]

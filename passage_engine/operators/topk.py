@@ -5,8 +5,10 @@ which makes the all-pairs score of a large index against many queries the
 slowest part of a search.  Here each task scores a batch of index rows
 against a block of query vectors with array arithmetic instead:
 
-1. The query table is split into blocks whose vectors fit a broadcast limit
-   (checked, as for a broadcast join); each block is broadcast once.
+1. Query vectors that fit a broadcast limit (checked, as for a broadcast join)
+   are broadcast.  More of them are written to the shared work folder in blocks
+   of that size, which each task reads one after another, so that the index
+   is scanned once and neither the driver nor a task holds all queries.
 2. ``mapInArrow`` runs over the scanned table in its own partitions (no
    shuffle of the index).  Scores are computed in double, summing over the
    dimensions in index order, so they are bit-identical to the column
@@ -22,6 +24,7 @@ against a block of query vectors with array arithmetic instead:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +33,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from passage_engine.session import spread
+from passage_engine.session import file_system, work_location
 
 # Upper bound on the bytes of query vectors broadcast to every task at once.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Vectors of the scanned table that a task gathers before it goes through the stored query blocks.
+GATHERED_BYTES = 128 * 1024 * 1024
 # Upper bound on the score matrix (index rows x queries) built at once in a task.
 MAX_CELLS = 4_000_000
 
@@ -132,55 +137,120 @@ def _keep(scores: np.ndarray, ks: np.ndarray, margin: float = 0.0) -> np.ndarray
     return keep
 
 
-def _scorer(block, carry: list[str], key: str, key_type: pa.DataType, metric: str, k_col: str, extra: int,
-            cell_col: str | None, every_pair: bool):
-    keys, q, qn, ks, dim, by_cell = block
+class _Block(NamedTuple):
+    """Query vectors with their keys, norms and k, and for each cell the queries that probe it."""
 
-    def groups(b: pa.RecordBatch, rows: np.ndarray):
+    keys: np.ndarray
+    vectors: np.ndarray
+    norms: np.ndarray
+    ks: np.ndarray
+    by_cell: dict[int, np.ndarray] | None
+
+
+def _block(rows: pa.Table, dim: int, extra: int, probe_lists) -> _Block:
+    """Pack rows of (key, qvec, _k)."""
+    rows = rows.combine_chunks()
+    keys = np.array(rows.column(0).to_pylist(), dtype=object if pa.types.is_string(rows.schema.types[0]) else np.int64)
+    flat = rows.column("qvec").combine_chunks().flatten()
+    vectors = flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(keys), dim)
+    squares = np.zeros(len(keys))
+    for i in range(dim):
+        squares += vectors[:, i] * vectors[:, i]
+    by_cell = None
+    if probe_lists:
+        lists: dict[int, list[int]] = {}
+        for pos, cells in enumerate(probe_lists(vectors)):
+            for c in {int(x) for x in cells}:
+                lists.setdefault(c, []).append(pos)
+        by_cell = {c: np.array(v, dtype=np.int64) for c, v in lists.items()}
+    ks = np.maximum(rows.column("_k").to_numpy(), 0).astype(np.int64) + extra
+    return _Block(keys, vectors, np.sqrt(squares), ks, by_cell)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer, larger batches."""
+    held, size = [], 0
+    for b in batches:
+        held.append(b)
+        size += b.nbytes
+        if size >= GATHERED_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, size = [], 0
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def _stored_blocks(folder: str, dim: int, extra: int, probe_lists):
+    """Function giving the blocks written to a folder, one in memory at a time."""
+
+    def blocks() -> Iterator[_Block]:
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        system, base = file_system(folder)
+        for f in sorted(system.get_file_info(fs.FileSelector(base)), key=lambda f: f.path):
+            if f.path.endswith(".parquet"):
+                with system.open_input_file(f.path) as source:
+                    rows = pq.read_table(source)
+                if rows.num_rows:
+                    yield _block(rows, dim, extra, probe_lists)
+
+    return blocks
+
+
+def _scorer(blocks, gather: bool, dim: int, carry: list[str], key: str, key_type: pa.DataType, metric: str, k_col: str,
+            extra: int, cell_col: str | None, every_pair: bool, group_col: str | None):
+    def groups(b: pa.RecordBatch, rows: np.ndarray, by_cell):
         """(row positions, query positions) to score: all pairs, or per cell its probing queries."""
-        if cell_col is None:
+        if cell_col is None and group_col is None:
             yield rows, None
             return
-        cells = b.column(b.schema.get_field_index(cell_col)).fill_null(-1).to_numpy(zero_copy_only=False)[rows]
-        probing = by_cell.value
+        cells = b.column(cell_col or group_col).fill_null(-1).to_numpy(zero_copy_only=False)[rows]
         for c in np.unique(cells):
-            qs = probing.get(int(c))
+            if cell_col is None:
+                yield rows[cells == c], None
+                continue
+            qs = by_cell.get(int(c))
             if qs is not None and len(qs):
                 yield rows[cells == c], qs
 
+    def score(b: pa.RecordBatch, block: _Block) -> Iterator[pa.RecordBatch]:
+        kv, qv, qnv, kk, by_cell = block
+        vec = b.column("vec")
+        lens = pc.list_value_length(vec).fill_null(-1).to_numpy(zero_copy_only=False)
+        for rows, qs in groups(b, np.nonzero(lens == dim)[0], by_cell):
+            qsel = np.arange(len(kv)) if qs is None else qs
+            per_slice = max(1, MAX_CELLS // max(1, len(qsel)))
+            for lo in range(0, len(rows), per_slice):
+                part = rows[lo:lo + per_slice]
+                sub = vec.take(pa.array(part))
+                v = sub.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(part), dim)
+                if every_pair:
+                    s = _scores(v, qv[qsel], qnv[qsel], metric)
+                    r_idx, j_idx = np.nonzero(np.isfinite(s))
+                    exact = s[r_idx, j_idx]
+                else:
+                    # A matrix product screens the rows; the exact, in-order
+                    # score is then computed for the candidates only.
+                    screen = _fast_scores(v, qv[qsel], metric)
+                    r_idx, j_idx = np.nonzero(_keep(screen, kk[qsel], SCREEN_MARGIN))
+                    exact = _pair_scores(v[r_idx], qv[qsel][j_idx], qnv[qsel][j_idx], metric)
+                    ok = np.isfinite(exact)
+                    r_idx, j_idx, exact = r_idx[ok], j_idx[ok], exact[ok]
+                if len(r_idx) == 0:
+                    continue
+                q_idx = qsel[j_idx]
+                picked = pa.array(part[r_idx])
+                cols = [pa.array(kv[q_idx], type=key_type)]
+                cols += [b.column(c).take(picked) for c in carry]
+                cols.append(pa.array(exact, type=pa.float64()))
+                cols.append(pa.array(kk[q_idx] - extra, type=pa.int32()))
+                yield pa.RecordBatch.from_arrays(cols, names=[key, *carry, "score", k_col])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kv, qv, qnv, kk = keys.value, q.value, qn.value, ks.value
-        for b in batches:
-            vec = b.column(b.schema.get_field_index("vec"))
-            lens = pc.list_value_length(vec).fill_null(-1).to_numpy(zero_copy_only=False)
-            for rows, qs in groups(b, np.nonzero(lens == dim)[0]):
-                qsel = np.arange(len(kv)) if qs is None else qs
-                per_slice = max(1, MAX_CELLS // max(1, len(qsel)))
-                for lo in range(0, len(rows), per_slice):
-                    part = rows[lo:lo + per_slice]
-                    sub = vec.take(pa.array(part))
-                    v = sub.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(part), dim)
-                    if every_pair:
-                        s = _scores(v, qv[qsel], qnv[qsel], metric)
-                        r_idx, j_idx = np.nonzero(np.isfinite(s))
-                        exact = s[r_idx, j_idx]
-                    else:
-                        # A matrix product screens the rows; the exact, in-order
-                        # score is then computed for the candidates only.
-                        screen = _fast_scores(v, qv[qsel], metric)
-                        r_idx, j_idx = np.nonzero(_keep(screen, kk[qsel], SCREEN_MARGIN))
-                        exact = _pair_scores(v[r_idx], qv[qsel][j_idx], qnv[qsel][j_idx], metric)
-                        ok = np.isfinite(exact)
-                        r_idx, j_idx, exact = r_idx[ok], j_idx[ok], exact[ok]
-                    if len(r_idx) == 0:
-                        continue
-                    q_idx = qsel[j_idx]
-                    picked = pa.array(part[r_idx])
-                    cols = [pa.array(kv[q_idx], type=key_type)]
-                    cols += [b.column(b.schema.get_field_index(c)).take(picked) for c in carry]
-                    cols.append(pa.array(exact, type=pa.float64()))
-                    cols.append(pa.array(kk[q_idx] - extra, type=pa.int32()))
-                    yield pa.RecordBatch.from_arrays(cols, names=[key, *carry, "score", k_col])
+        for b in _gathered(batches) if gather else batches:
+            for block in blocks():
+                yield from score(b, block)
 
     return run
 
@@ -188,7 +258,7 @@ def _scorer(block, carry: list[str], key: str, key_type: pa.DataType, metric: st
 def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine", query_key: str = "query_id",
                    k_col: str = "k", carry: list[str] | None = None, extra: int = 0,
                    max_broadcast_bytes: int = MAX_BROADCAST_BYTES, cell_col: str | None = None,
-                   probe_lists=None, every_pair: bool = False) -> DataFrame:
+                   probe_lists=None, every_pair: bool = False, group_col: str | None = None) -> DataFrame:
     """Candidate pairs containing every query's exact top k (by score, ties kept).
 
     ``queries`` has ``query_key``, ``qvec`` and an integer ``k_col``; ``index``
@@ -203,6 +273,9 @@ def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine",
     row is scored only against the queries that probe its cell: the
     inverted-file search.
 
+    With ``group_col`` (an int column of ``carry``) the best rows are kept for each
+    query and value of that column.
+
     With ``every_pair`` every pair with a defined score is returned (a
     similarity join), not only each batch's best.
     """
@@ -210,8 +283,7 @@ def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine",
         raise ValueError(f"unknown metric {metric!r}")
     carry = carry if carry is not None else ["shard", "doc_id", "chunk_id"]
     spark = queries.sparkSession
-    sc = spark.sparkContext
-    idx = spread(index.select(*carry, "vec", *([cell_col] if cell_col else [])))
+    idx = index.select(*carry, "vec", *([cell_col] if cell_col else []))
     out_fields = [queries.schema[query_key]] + [idx.schema[c] for c in carry]
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in out_fields]
                           + [T.StructField("score", T.DoubleType(), True), T.StructField(k_col, T.IntegerType(), True)])
@@ -220,37 +292,22 @@ def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine",
          .filter(F.col("_d") > 0))
     # Query lengths and the number of queries per length: one small aggregate.
     dims = {int(r["_d"]): int(r["n"]) for r in q.groupBy("_d").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = []
+    out = None
     for dim, n in sorted(dims.items()):
         per_block = max(1, max_broadcast_bytes // (8 * dim + 64))
-        blocks = max(1, -(-n // per_block))
-        of_dim = q.filter(F.col("_d") == dim)
-        if blocks > 1:
-            of_dim = of_dim.withColumn("_blk", F.pmod(F.xxhash64(F.col(query_key)), F.lit(blocks)))
-        for b in range(blocks):
-            rows = (of_dim if blocks == 1 else of_dim.filter(F.col("_blk") == b)).select(query_key, "qvec", "_k")
-            got = rows.collect()
-            if not got:
-                continue
-            qm = np.array([r["qvec"] for r in got], dtype=np.float64).reshape(len(got), dim)
-            qn2 = np.zeros(len(got))
-            for i in range(dim):
-                qn2 += qm[:, i] * qm[:, i]
-            ks = np.array([max(0, int(r["_k"])) + extra for r in got], dtype=np.int64)
-            keys = np.array([r[query_key] for r in got], dtype=object if key_type == pa.string() else np.int64)
-            by_cell = None
-            if cell_col:
-                lists: dict[int, list[int]] = {}
-                for pos, cells in enumerate(probe_lists(qm)):
-                    for c in set(int(x) for x in cells):
-                        lists.setdefault(c, []).append(pos)
-                by_cell = sc.broadcast({c: np.array(v, dtype=np.int64) for c, v in lists.items()})
-            block = (sc.broadcast(keys), sc.broadcast(qm), sc.broadcast(np.sqrt(qn2)), sc.broadcast(ks), dim, by_cell)
-            parts.append(idx.mapInArrow(_scorer(block, carry, query_key, key_type, metric, k_col, extra, cell_col,
-                                                every_pair), schema))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        of_dim = q.filter(F.col("_d") == dim).drop("_d")
+        if n <= per_block:
+            one = spark.sparkContext.broadcast(_block(of_dim.toArrow(), dim, extra, probe_lists))
+            blocks = _one_block(one)
+        else:
+            folder = work_location(spark, "query-blocks")
+            of_dim.write.option("maxRecordsPerFile", per_block).parquet(folder)
+            blocks = _stored_blocks(folder, dim, extra, probe_lists)
+        part = idx.mapInArrow(_scorer(blocks, n > per_block, dim, carry, query_key, key_type, metric, k_col, extra, cell_col,
+                                      every_pair, group_col), schema)
+        out = part if out is None else out.unionByName(part)
+    return spark.createDataFrame([], schema) if out is None else out
+
+
+def _one_block(block):
+    return lambda: [block.value]

@@ -7,8 +7,8 @@ inputs need: choosing the current extraction per path, and finding document
 ids that two paths or manifest lines would share (the index key is
 ``(doc_id, chunk_id)``, so such ids are rejected and reported).
 
-Each build returns a :class:`BuildResult` holding the stored rows read back
-and the side reports (missing files, extraction errors, rejected ids).
+Each build stores its reports (missing files, extraction errors, rejected ids)
+beside the index and returns them with the stored rows in a :class:`BuildResult`.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passage_engine.functions.text import file_name, jvm_trim
-from passage_engine.functions.vectors import check_metric
 from passage_engine.operators.chunking import (
     DEFAULT_MIN_CHARS,
     DEFAULT_OVERLAP,
@@ -29,9 +28,9 @@ from passage_engine.operators.chunking import (
 from passage_engine.operators.documents import latest_extraction_per_path
 from passage_engine.operators.embedding import HashingEmbedder
 from passage_engine.operators.records import assign_shard, drop_empty_vectors, normalize_vectors
-from passage_engine.session import spread_rows
-from passage_engine.sources.files import extract_text, load_files
-from passage_engine.sources.index_store import WriteReport, read_index_rows, write_index
+from passage_engine.session import checkpoint_root, spread_rows
+from passage_engine.sources.files import ERROR_MISSING, extract_text, load_files
+from passage_engine.sources.index_store import WriteReport, read_index_rows, write_index, write_reports
 from passage_engine.sources.manifest import clean_manifest, duplicate_doc_ids
 
 
@@ -75,15 +74,18 @@ def index_rows_from_documents(docs: DataFrame, params: ChunkParams | None = None
     ``doc_id, chunk_id, text, vec, shard``.
     """
     p = params or ChunkParams()
-    metric = check_metric(p.metric)
+    embedded = embedded_chunks(docs, p, key_col, text_col)
+    return assign_shard(drop_empty_vectors(embedded), p.shards).select("doc_id", "chunk_id", "text", "vec", "shard")
+
+
+def embedded_chunks(docs: DataFrame, p: ChunkParams, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, chunk_id, text, vec`` of every kept chunk, those with an empty vector included."""
     chunks = chunk_table(spread_rows(docs), [key_col], text_col, p.window, p.overlap, p.tail, p.min_chars)
     if key_col != "doc_id":
         chunks = chunks.withColumnRenamed(key_col, "doc_id")
     embedded = p.embedder.embed(chunks.select("doc_id", "chunk_id", "text"), text_col="text", vec_col="vec",
                                 batch_size=p.batch_size)
-    scaled = normalize_vectors(embedded, metric)
-    kept = drop_empty_vectors(scaled)
-    return assign_shard(kept, p.shards).select("doc_id", "chunk_id", "text", "vec", "shard")
+    return normalize_vectors(embedded, p.metric).select("doc_id", "chunk_id", "text", "vec")
 
 
 def documents_from_extractions(extractions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,7 +112,8 @@ def build_index_from_texts(extractions: DataFrame, index_path: str, params: Chun
     docs, rejected = documents_from_extractions(extractions)
     rows = index_rows_from_documents(docs, p)
     report = write_index(rows, index_path, p.metric, p.model, p.shards, mode, p.dimension)
-    return BuildResult(read_index_rows(extractions.sparkSession, index_path), report, rejected=rejected)
+    spark = extractions.sparkSession
+    return BuildResult(read_index_rows(spark, index_path), report, **write_reports(spark, index_path, {"rejected": rejected}))
 
 
 def documents_from_manifest(manifest_lines: DataFrame, files: DataFrame,
@@ -122,14 +125,14 @@ def documents_from_manifest(manifest_lines: DataFrame, files: DataFrame,
     * ``rejected``: ids met on two or more manifest lines, as
       :func:`passage_engine.sources.manifest.duplicate_doc_ids` reports them.
 
-    ``docs`` (``doc_id, path, text``) holds the remaining lines' texts.
+    ``docs`` (``doc_id, path, text``) holds the remaining lines' texts.  Files
+    are read and extracted once; the texts are checkpointed for all three.
     """
+    checkpoint_root(manifest_lines.sparkSession)
     manifest = clean_manifest(manifest_lines)
-    loaded = load_files(manifest, files)
-    missing = loaded.filter(F.col("error") == "missing").select("line_no", "path")
-    present = loaded.filter(F.col("error").isNull())
-    extracted = extract_text(present, extractor, on_error="skip")
-    errors = extracted.filter(F.col("error").isNotNull()).select("line_no", "path", "error")
+    extracted = extract_text(load_files(manifest, files), extractor, on_error="skip").checkpoint()
+    missing = extracted.filter(F.col("error") == ERROR_MISSING).select("line_no", "path")
+    errors = extracted.filter(F.col("error") != ERROR_MISSING).select("line_no", "path", "error")
     rejected = duplicate_doc_ids(manifest)
     docs = (extracted.filter(F.col("error").isNull())
             .withColumn("doc_id", file_name("path"))
@@ -146,8 +149,9 @@ def build_index_from_manifest(manifest_lines: DataFrame, files: DataFrame, index
     docs, missing, errors, rejected = documents_from_manifest(manifest_lines, files, extractor)
     rows = index_rows_from_documents(docs, p)
     report = write_index(rows, index_path, p.metric, p.model, p.shards, mode, p.dimension)
-    return BuildResult(read_index_rows(manifest_lines.sparkSession, index_path), report,
-                       missing=missing, errors=errors, rejected=rejected)
+    spark = manifest_lines.sparkSession
+    return BuildResult(read_index_rows(spark, index_path), report,
+                       **write_reports(spark, index_path, {"missing": missing, "errors": errors, "rejected": rejected}))
 
 
 def build_index_from_documents(docs: DataFrame, index_path: str, params: ChunkParams | None = None,

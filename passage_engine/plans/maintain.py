@@ -36,8 +36,8 @@ from passage_engine.sources.records import bad_records, good_records, parse_reco
 def append_documents(extractions: DataFrame, index_path: str, params: ChunkParams | None = None) -> DataFrame:
     """Append newly extracted documents to an existing index; nothing is rewritten.
 
-    The new rows' metric and dimension must equal the stored meta, checked
-    before anything is written.  Ids already present are appended again, so
+    The new rows' metric, dimension and model must equal the stored meta,
+    checked before anything is written.  Ids already present are appended again, so
     keys may repeat.  Returns the stored rows after the append.
     """
     spark = extractions.sparkSession
@@ -45,7 +45,7 @@ def append_documents(extractions: DataFrame, index_path: str, params: ChunkParam
     meta = read_meta(spark, index_path)
     if meta is None:
         raise FileNotFoundError(f"no index to append to at {index_path}")
-    check_compatible(meta, p.metric, p.dimension)
+    check_compatible(meta, p.metric, p.dimension, p.model)
     docs, _ = documents_from_extractions(extractions)
     rows = index_rows_from_documents(docs, ChunkParams(p.window, p.overlap, p.min_chars, p.tail, meta.shards,
                                                        p.metric, p.embedder, p.batch_size))
@@ -53,6 +53,29 @@ def append_documents(extractions: DataFrame, index_path: str, params: ChunkParam
     return read_index_rows(spark, index_path)
 
 
+def try_jobs(spark: SparkSession, index_path: str, extractions: DataFrame, query_log: DataFrame, embedder,
+             metric: str = "cosine") -> list[tuple[str, bool, list[str], int]]:
+    """Search an index and append to it: (job, accepted, what the meta differs in, rows stored afterwards)."""
+    from passage_engine.plans.search import search_index
+    from passage_engine.sources.index_store import IndexMismatch, read_index
+
+    def search():
+        search_index(read_index(spark, index_path), query_log, metric, embedder).count()
+
+    def append():
+        append_documents(extractions, index_path, ChunkParams(metric=metric, embedder=embedder))
+
+    out = []
+    for name, job in (("search", search), ("append", append)):
+        names: list[str] = []
+        try:
+            job()
+        except IndexMismatch as refused:
+            names = refused.names
+        out.append((name, not names, names, read_index_rows(spark, index_path).count()))
+    return out
+
+
 @dataclass
 class UpsertReport:
     replaced: int

@@ -20,7 +20,15 @@ from passage_engine.operators.search import (
     parse_query_requests,
     search_rows,
 )
-from passage_engine.sources.index_store import IndexMeta, IndexMismatch, StoredIndex, check_compatible
+from passage_engine.session import checkpoint_root
+from passage_engine.sources.index_store import (
+    IndexMeta,
+    StoredIndex,
+    check_compatible,
+    read_index,
+    write_index,
+    write_reports,
+)
 
 HIT_COLUMNS = ["query_id", "rank", "score", "doc_id", "chunk_id", "snippet"]
 
@@ -42,10 +50,7 @@ def valid_query_vectors(log: DataFrame, embedder=None, metric: str = "cosine",
 def check_queries_against(index: StoredIndex, metric: str, embedder) -> None:
     """Fail before scoring when the query side disagrees with the index meta."""
     dim = getattr(embedder, "dim", None)
-    check_compatible(index.meta, metric, dim)
-    model = getattr(embedder, "model", None)
-    if model and index.meta.model and model != index.meta.model:
-        raise IndexMismatch(f"query model {model!r} differs from the index model {index.meta.model!r}")
+    check_compatible(index.meta, metric, dim, getattr(embedder, "model", None))
 
 
 def search_index(index: StoredIndex, query_log: DataFrame, metric: str | None = None, embedder=None,
@@ -93,6 +98,31 @@ def search_named_indexes(query_log: DataFrame, metas: DataFrame, rows_of, embedd
     return out
 
 
+def semantic_search(extractions: DataFrame, query_log: DataFrame, embedder, index_path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Index extracted texts with a trained model and answer the logged queries from that index.
+
+    Returns the hits, with the columns of :func:`search_index`, and the stored
+    reports: ``empty_chunks`` and ``empty_queries`` are those that the model
+    has no vector for.  They are left out; other chunks keep their numbers.
+    """
+    from passage_engine.operators.records import assign_shard, drop_empty_vectors
+    from passage_engine.plans.build import ChunkParams, documents_from_extractions, embedded_chunks
+
+    spark, p = extractions.sparkSession, ChunkParams(embedder=embedder)
+    checkpoint_root(spark)
+    docs, rejected = documents_from_extractions(extractions)
+    chunks = embedded_chunks(docs, p).checkpoint()
+    write_index(assign_shard(drop_empty_vectors(chunks), p.shards), index_path, p.metric, p.model, p.shards, "overwrite", p.dimension)
+    requests = parse_query_requests(query_log).filter("valid").select("query_id", "query", "k")
+    vectors = embed_queries(requests, embedder, p.metric, fail_on_empty=False).checkpoint()
+    reports = write_reports(spark, index_path, {
+        "rejected": rejected, "empty_chunks": chunks.filter(F.size("vec") == 0).select("doc_id", "chunk_id"),
+        "empty_queries": vectors.filter(F.size("qvec") == 0).select("query_id", "query")})
+    index = read_index(spark, index_path)
+    check_queries_against(index, p.metric, embedder)
+    return search_rows(index.rows, vectors.filter(F.size("qvec") > 0), p.metric).select(*HIT_COLUMNS), reports
+
+
 def search_documents(docs: DataFrame, query_texts: DataFrame, k: int = 5, params=None,
                      key_col: str = "doc_id", query_key: str = "item_id",
                      snippet_chars: int = SNIPPET_CHARS) -> DataFrame:

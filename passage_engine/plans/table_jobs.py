@@ -26,11 +26,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passage_engine.operators import audit, chunking, documents, embedding, ivf, records, search, stats
+from passage_engine.operators import audit, chunking, documents, embedding, ivf, keywords, records, search, stats
 from passage_engine.operators.topk import top_candidates
-from passage_engine.plans import build, maintain
+from passage_engine.plans import build, maintain, repair
 from passage_engine.plans import search as search_jobs
-from passage_engine.session import checkpoint_root, read_table, work_location
+from passage_engine.session import checkpoint_root, read_table, spread, spread_rows, work_location
 from passage_engine.sources import files, index_store, manifest
 from passage_engine.sources import records as record_io
 from passage_engine.streaming import jobs as streams
@@ -168,6 +168,33 @@ def reembed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintain.reembed_rows(_t(spark, tables_dir, "index_rows"), _loc(spark, "index-reembedded"))
 
 
+def repaired_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored index with each chunk once, and only rows that a search can find."""
+    loc = _loc(spark, "index-repaired")
+    maintain.seed_index(_t(spark, tables_dir, "index_rows"), loc)
+    return repair.repair_index(spark, loc).rows
+
+
+def synced_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index of the chunk records, brought in line with the manifest."""
+    loc = _loc(spark, "index-synced")
+    maintain.reduce_records_to_index(_t(spark, tables_dir, "chunk_records"), loc, _loc(spark, "quarantine"), dimension=64)
+    return repair.sync_index_with_manifest(_t(spark, tables_dir, "manifest_lines"), _t(spark, tables_dir, "pdf_files"), loc).rows
+
+
+def guarded_index_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An append and a search tried on every index that has a meta record, and what each was refused for."""
+    metas, side = _t(spark, tables_dir, "index_meta").collect(), _t(spark, tables_dir, "side_index_rows")
+    texts, log = _t(spark, tables_dir, "extracted_texts"), _t(spark, tables_dir, "query_log")
+    results = []
+    for m in metas:
+        rows = _t(spark, tables_dir, "index_rows") if m.index_dir == MAIN_INDEX else side.filter(F.col("index_dir") == m.index_dir)
+        loc = _loc(spark, "index-guarded")
+        index_store.store_rows(rows, loc, index_store.IndexMeta(m.metric, m.dim, m.model, m.shards or 8))
+        results += [(m.index_dir, *r) for r in maintain.try_jobs(spark, loc, texts, log, embedding.HashingEmbedder(64, "hashing"))]
+    return spark.createDataFrame(results, "index_dir string, job string, accepted boolean, mismatches array<string>, stored_rows bigint")
+
+
 # --- text and chunks -------------------------------------------------------------
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,8 +257,7 @@ def hashed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_embedded_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunks embedded by the pretrained token-vector model (mean of token vectors)."""
-    checkpoint_root(spark)
-    chunks = numbered_chunks(spark, tables_dir).select("extract_id", "chunk_id", "text")
+    chunks = spread_rows(numbered_chunks(spark, tables_dir).select("extract_id", "chunk_id", "text"))
     model = embedding.TokenVectorEmbedder(_t(spark, tables_dir, "token_vectors"), 64)
     return embedding.embed_chunks(chunks, model)
 
@@ -277,7 +303,7 @@ def stored_index_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- search ------------------------------------------------------------------------
 
 def _declared(spark: SparkSession, tables_dir: str, metric: str) -> index_store.StoredIndex:
-    return search_jobs.declare_index(_t(spark, tables_dir, "index_rows"), metric=metric.lower(), dimension=64)
+    return search_jobs.declare_index(spread(_t(spark, tables_dir, "index_rows")), metric=metric.lower(), dimension=64)
 
 
 def search_logged_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,6 +330,18 @@ def search_each_named_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_jobs.search_named_indexes(_t(spark, tables_dir, "query_log"), _t(spark, tables_dir, "index_meta"), rows_of)
 
 
+def semantic_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged queries against the extracted texts, both embedded by the token-vector model."""
+    model = embedding.TokenVectorEmbedder(_t(spark, tables_dir, "token_vectors"), 64)
+    return search_jobs.semantic_search(_t(spark, tables_dir, "extracted_texts"), _t(spark, tables_dir, "query_log"), model,
+                                       _loc(spark, "index-semantic"))[0]
+
+
+def keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged queries against the stored chunk text, ranked by BM25."""
+    return keywords.keyword_search(query_requests(spark, tables_dir).filter("valid"), spread(_t(spark, tables_dir, "index_rows")))
+
+
 def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _t(spark, tables_dir, "documents").select("doc_id", "text")
     return search_jobs.search_documents(docs, _t(spark, tables_dir, "benchmark"), k=5)
@@ -316,7 +354,7 @@ def _scored_pairs(spark: SparkSession, tables_dir: str, metric: str, every_pair:
     set that holds each query's exact top k (what ranking needs).
     """
     q = search_jobs.valid_query_vectors(_t(spark, tables_dir, "query_log"), embedding.HashingEmbedder(64), metric)
-    return top_candidates(q.select("query_id", "qvec", "k"), _t(spark, tables_dir, "index_rows"), metric,
+    return top_candidates(q.select("query_id", "qvec", "k"), spread(_t(spark, tables_dir, "index_rows")), metric,
                           every_pair=every_pair)
 
 
@@ -338,7 +376,10 @@ def _k_bound(spark: SparkSession, tables_dir: str) -> int:
 
 
 def per_shard_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = _scored_pairs(spark, tables_dir, "cosine")
+    # A shard gives up to max(k, min(256, 3k)) rows; every batch keeps as many for each query and shard.
+    q = _cosine_queries(spark, tables_dir).withColumn("_own", F.col("k")).withColumn("k", search.shard_candidates(F.col("k")))
+    rows = spread(_t(spark, tables_dir, "index_rows"))
+    scored = top_candidates(q, rows, "cosine", group_col="shard").drop("k").join(q.select("query_id", F.col("_own").alias("k")), "query_id")
     out = search.shard_top_k(scored, "k", k_bound=_k_bound(spark, tables_dir))
     return out.select("query_id", "rank", "score", "shard", "doc_id", "chunk_id")
 
@@ -381,7 +422,7 @@ def ivf_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_search(spark: SparkSession, tables_dir: str, probes: int = IVF_PROBES) -> DataFrame:
-    rows = _t(spark, tables_dir, "index_rows")
+    rows = spread(_t(spark, tables_dir, "index_rows"))
     cells = ivf.train_cells(rows, IVF_CELLS, 64)
     hits = ivf.approx_knn(_cosine_queries(spark, tables_dir), rows, cells, _k_bound(spark, tables_dir), probes)
     return hits.select("query_id", "rank", "score", "doc_id", "chunk_id")
@@ -389,7 +430,7 @@ def approx_search(spark: SparkSession, tables_dir: str, probes: int = IVF_PROBES
 
 def approx_recall(spark: SparkSession, tables_dir: str, probes: int = IVF_PROBES, k: int = 10) -> DataFrame:
     """Recall at ``k`` of inverted-file search against exact search, per query, for the logged queries."""
-    rows = _t(spark, tables_dir, "index_rows")
+    rows = spread(_t(spark, tables_dir, "index_rows"))
     queries = _cosine_queries(spark, tables_dir).withColumn("k", F.lit(k))
     cells = ivf.train_cells(rows, IVF_CELLS, 64)
     approx = ivf.approx_knn(queries, rows, cells, k, probes)

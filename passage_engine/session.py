@@ -62,6 +62,15 @@ def work_location(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def file_system(path: str):
+    """The pyarrow file system of a path or URI, and the path in it, for tasks that read files themselves."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

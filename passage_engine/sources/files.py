@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from passage_engine.functions.text import file_name
 
 ERROR_MISSING = "missing"
+# Bytes of files that a reading task collects before it passes them on.
+READ_BYTES = 32 * 1024 * 1024
 
 
 def with_doc_id(files: DataFrame, path_col: str = "path") -> DataFrame:
@@ -37,16 +39,18 @@ def load_files(manifest: DataFrame, store: DataFrame) -> DataFrame:
     """One row per manifest line: ``line_no, path, content, error``.
 
     ``store`` has ``file_id, path, content``; if it lists a path twice the
-    row with the smaller ``file_id`` is the file.  The first join works on
-    ids only, so file bytes move once, to the lines that need them.
+    row with the smaller ``file_id`` is the file.  A store may have an
+    ``error`` for files that it could not read, which is kept.  Ids and paths
+    settle which files are wanted; the bytes of others stay where they are.
     """
+    own = F.col("error") if "error" in store.columns else F.lit(None).cast("string")
     first = store.groupBy("path").agg(F.min("file_id").alias("file_id"))
-    wanted = manifest.join(first, "path", "left")
-    content = store.select("file_id", "content")
-    joined = wanted.join(content, "file_id", "left")
-    return joined.select(
+    wanted = first.join(manifest.select("path").distinct(), "path", "left_semi")
+    found = (store.select("path", "file_id", "content", own.alias("_error"), F.lit(True).alias("_found"))
+             .join(wanted, ["path", "file_id"], "left_semi").drop("file_id"))
+    return manifest.join(found, "path", "left").select(
         "line_no", "path", "content",
-        F.when(F.col("file_id").isNull(), F.lit(ERROR_MISSING)).alias("error"),
+        F.when(F.col("_found").isNull(), F.lit(ERROR_MISSING)).otherwise(F.col("_error")).alias("error"),
     )
 
 
@@ -54,7 +58,8 @@ def read_file_store(spark: SparkSession, paths: DataFrame, partitions: int | Non
     """Read the bytes of distinct paths: ``file_id, path, content`` plus ``error``.
 
     ``file_id`` is a hash of the path.  Reading happens inside tasks, one
-    ``pyarrow.fs`` filesystem per partition.
+    ``pyarrow.fs`` filesystem per partition, which passes files on whenever it
+    holds ``READ_BYTES`` of them.
     """
     schema = T.StructType([
         T.StructField("path", T.StringType()),
@@ -66,9 +71,17 @@ def read_file_store(spark: SparkSession, paths: DataFrame, partitions: int | Non
         from pyarrow import fs as pafs
 
         cache: dict = {}
+        fields = pa.schema([("path", pa.string()), ("content", pa.binary()), ("error", pa.string())])
+
+        def packed(*columns) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+
         for rb in batches:
-            out_p, out_c, out_e = [], [], []
+            out_p, out_c, out_e, held = [], [], [], 0
             for p in rb.column("path").to_pylist():
+                if held > READ_BYTES:
+                    yield packed(out_p, out_c, out_e)
+                    out_p, out_c, out_e, held = [], [], [], 0
                 try:
                     if "://" in p:
                         filesystem, inner = pafs.FileSystem.from_uri(p)
@@ -78,6 +91,7 @@ def read_file_store(spark: SparkSession, paths: DataFrame, partitions: int | Non
                     with filesystem.open_input_stream(inner) as f:
                         out_c.append(f.read())
                     out_e.append(None)
+                    held += len(out_c[-1])
                 except FileNotFoundError:
                     out_c.append(None)
                     out_e.append(ERROR_MISSING)
@@ -85,10 +99,7 @@ def read_file_store(spark: SparkSession, paths: DataFrame, partitions: int | Non
                     out_c.append(None)
                     out_e.append(f"unreadable: {e}")
                 out_p.append(p)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_p, pa.string()), pa.array(out_c, pa.binary()), pa.array(out_e, pa.string())],
-                schema=pa.schema([("path", pa.string()), ("content", pa.binary()), ("error", pa.string())]),
-            )
+            yield packed(out_p, out_c, out_e)
 
     distinct = paths.select("path").distinct()
     if partitions:
@@ -98,17 +109,18 @@ def read_file_store(spark: SparkSession, paths: DataFrame, partitions: int | Non
 
 
 def _python_extract(files: DataFrame, extractor: Callable[[bytes], str], content_col: str) -> DataFrame:
-    keep = [f for f in files.schema.fields if f.name != content_col]
+    keep = [f for f in files.schema.fields if f.name not in (content_col, "text", "error")]
     schema = T.StructType(keep + [T.StructField("text", T.StringType()), T.StructField("error", T.StringType())])
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:
             texts, errors = [], []
-            for b in rb.column(content_col).to_pylist():
-                if b is None:
+            prior = rb.column("error").to_pylist() if "error" in rb.schema.names else [None] * rb.num_rows
+            for b, error in zip(rb.column(content_col).to_pylist(), prior):
+                if b is None or error:
                     texts.append(None)
-                    errors.append(ERROR_MISSING)
+                    errors.append(error or ERROR_MISSING)
                     continue
                 try:
                     texts.append(extractor(b))
@@ -120,8 +132,7 @@ def _python_extract(files: DataFrame, extractor: Callable[[bytes], str], content
             yield pa.RecordBatch.from_arrays(cols + [pa.array(texts, pa.string()), pa.array(errors, pa.string())],
                                              names=names)
 
-    drop = [c for c in ("text", "error") if c in files.columns]
-    return files.drop(*drop).mapInArrow(run, schema)
+    return files.mapInArrow(run, schema)
 
 
 def utf8_extractor(b: bytes) -> str:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from passage_engine.functions.vectors import check_metric
+from passage_engine.session import checkpoint_root
 
 INDEX_SCHEMA = "doc_id string, chunk_id int, text string, vec array<float>, shard int"
 INDEX_COLUMNS = ["doc_id", "chunk_id", "text", "vec", "shard"]
@@ -53,7 +54,9 @@ META_SCHEMA = ("metric string, dimension int, model string, shards int, schema s
 
 
 class IndexMismatch(ValueError):
-    """New rows or queries disagree with the stored index meta."""
+    """New rows or queries disagree with the stored index meta; ``names`` lists in what."""
+
+    names: list[str] = []
 
 
 def data_path(index_path: str, meta: IndexMeta | None) -> str:
@@ -99,11 +102,20 @@ def vector_dimensions(records: DataFrame, vec_col: str = "vec") -> list[int]:
     return sorted(r[0] for r in records.select(F.size(vec_col).alias("d")).distinct().collect())
 
 
-def check_compatible(meta: IndexMeta, metric: str, dimension: int | None) -> None:
-    if check_metric(metric) != meta.metric:
-        raise IndexMismatch(f"metric {metric!r} differs from the index metric {meta.metric!r}")
-    if dimension is not None and dimension != meta.dimension:
-        raise IndexMismatch(f"dimension {dimension} differs from the index dimension {meta.dimension}")
+def mismatches(meta: IndexMeta, metric: str, dimension: int | None, model: str | None = None) -> dict[str, str]:
+    """Which of metric, dimension and model differ from the index's, and how; a setting of None is not compared."""
+    pairs = {"metric": (check_metric(metric), meta.metric and meta.metric.lower()),
+             "dimension": (dimension, meta.dimension), "model": (model, meta.model)}
+    return {name: f"{name} {given!r} differs from the index {name} {stored!r}"
+            for name, (given, stored) in pairs.items() if given is not None and given != stored}
+
+
+def check_compatible(meta: IndexMeta, metric: str, dimension: int | None, model: str | None = None) -> None:
+    """Raise an error that names each mismatch."""
+    if found := mismatches(meta, metric, dimension, model):
+        error = IndexMismatch("; ".join(found.values()))
+        error.names = list(found)
+        raise error
 
 
 @dataclass
@@ -160,6 +172,12 @@ def write_index(records: DataFrame, index_path: str, metric: str = "cosine", mod
     return WriteReport(written, total, per_shard)
 
 
+def store_rows(rows: DataFrame, index_path: str, meta: IndexMeta) -> None:
+    """Take over an index built elsewhere: its rows and its meta exactly as they are, whatever they say."""
+    rows.select(*INDEX_COLUMNS).write.mode("append").partitionBy("shard").parquet(data_path(index_path, meta))
+    write_meta(rows.sparkSession, index_path, meta)
+
+
 def _schema_of(meta: IndexMeta | None):
     from pyspark.sql.types import StructType
 
@@ -187,8 +205,8 @@ def read_index_rows(spark: SparkSession, index_path: str, skip_corrupt: bool = F
     return reader.parquet(dp).select(*INDEX_COLUMNS)
 
 
-def unreadable_files(spark: SparkSession, index_path: str) -> DataFrame:
-    """The paths of the stored files that cannot be read to their end."""
+def stored_files(spark: SparkSession, index_path: str) -> DataFrame:
+    """``path, readable`` of each stored file; a readable one was read to its end."""
 
     def whole(batches):
         import pyarrow as pa
@@ -207,7 +225,8 @@ def unreadable_files(spark: SparkSession, index_path: str) -> DataFrame:
 
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
              .option("ignoreCorruptFiles", "true").load(data_path(index_path, read_meta(spark, index_path))))
-    return files.select("path").join(files.select("path", "content").mapInArrow(whole, "path string"), "path", "left_anti")
+    good = files.select("path", "content").mapInArrow(whole, "path string").withColumn("_good", F.lit(True))
+    return files.select("path").join(good, "path", "left").select("path", F.col("_good").isNotNull().alias("readable"))
 
 
 @dataclass
@@ -220,9 +239,27 @@ class StoredIndex:
     skipped: DataFrame | None = None
 
 
+def write_reports(spark: SparkSession, index_path: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store a build's reports beside the data it wrote; returns them as stored."""
+    folder = os.path.join(index_path, "reports", read_meta(spark, index_path).data, uuid.uuid4().hex[:12])
+    for name, report in reports.items():
+        report.write.parquet(os.path.join(folder, name))
+    return {name: spark.read.schema(r.schema).parquet(os.path.join(folder, name)) for name, r in reports.items()}
+
+
 def read_index(spark: SparkSession, index_path: str, skip_corrupt: bool = False) -> StoredIndex:
+    """The stored rows with their meta.
+
+    With ``skip_corrupt`` unreadable files are left out and named in
+    ``skipped``; an index without any readable file is an error all the same.
+    """
     meta = read_meta(spark, index_path)
     if meta is None:
         raise FileNotFoundError(f"no index meta at {index_path}")
-    return StoredIndex(read_index_rows(spark, index_path, skip_corrupt), meta, index_path,
-                       unreadable_files(spark, index_path) if skip_corrupt else None)
+    if not skip_corrupt:
+        return StoredIndex(read_index_rows(spark, index_path), meta, index_path)
+    checkpoint_root(spark)
+    state = stored_files(spark, index_path).checkpoint()
+    if not state.filter("readable").count() and state.count():
+        raise OSError(f"no file of the index at {index_path} can be read, among them {state.first().path}")
+    return StoredIndex(read_index_rows(spark, index_path, True), meta, index_path, state.filter("not readable").select("path"))

@@ -45,6 +45,7 @@ JOBS = {
     "format_hits": j.printed_hits,
     "index_integrity_report": j.index_integrity,
     "index_stats": j.stored_index_stats,
+    "keyword_search": j.keyword_hits,
     "latest_extraction_per_path": j.current_extractions,
     "load_files": j.load_manifest_files,
     "normalize_text": j.normalized_texts,
@@ -56,6 +57,7 @@ JOBS = {
     "read_records": j.import_chunk_records,
     "reduce_records_to_index": j.reduce_records,
     "reembed_index_chunks": j.reembed_chunks,
+    "repair_index": j.repaired_index,
     "scan_directory": j.scan_pdf_folder,
     "search_benchmark_passages": j.search_benchmark,
     "search_index": j.search_logged_queries,
