@@ -19,11 +19,10 @@ from passage_engine.llm import words as w
 from passage_engine.llm.steps import documents, some_rows
 from passage_engine.session import read_table
 
-#: English words that name a person as bad, and that call something worthless.  In labelled toxic
-#: texts they set the finer categories; the verdict itself is learned from the labels alone.
-INSULTS = ("clown", "idiot", "loser", "moron", "scum")
-CONTEMPT = ("disgusting", "pathetic", "stupid", "trash", "worthless")
-CATEGORIES = ("insult", "contempt", "toxic")
+#: Degrees of toxicity, the highest first; the last is the verdict.  Labels tell only toxic from clean, so the
+#: higher degrees are the toxic texts with more toxic wording than these shares of all labelled toxic texts.
+CATEGORIES = ("severe", "strong", "toxic")
+_ABOVE = (2 / 3, 1 / 3)
 
 #: Labelled rows of either kind that the chain is fitted on at most, and the text features it uses.
 TRAINING_ROWS = 3_000
@@ -85,9 +84,17 @@ def _probability(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, most_features: int = FEATURES) -> Chain:
-    """Fit a chain to texts and their 0/1 labels, one column for each category; the last is the verdict."""
-    counts, toxic = {}, labels[:, -1] > 0
+def degrees(wording: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """0/1 labels, one column for each category, from the amount of toxic wording in each text."""
+    return np.stack([toxic & (wording > bound) for bound in np.quantile(wording[toxic], _ABOVE)] + [toxic], axis=1)
+
+
+def fit(texts: pa.Array, toxic: np.ndarray, most_features: int = FEATURES) -> Chain:
+    """Fit a chain to texts in any languages and whether each is toxic.
+
+    Toxic wording is what the labelled toxic texts hold more often than the others.
+    """
+    counts, toxic = {}, toxic > 0
     for row, data, at in w.slices(texts):
         pairs = np.unique(np.stack([np.concatenate(x).astype(np.uint64) for x in zip(*_found(data, at))]), axis=1)
         for side in (True, False):
@@ -98,15 +105,16 @@ def fit(texts: pa.Array, labels: np.ndarray, most_features: int = FEATURES) -> C
     # Most telling first: how far the shares of toxic and other texts with the feature lie apart.  On a
     # square-root scale chance moves any share alike, so one bound, of four deviations, parts signal from noise.
     noise = 2 * np.sqrt(1 / many + 1 / few)
-    gap = {h: x for h, (c, t) in counts.items() if (x := abs(np.sqrt(t / many) - np.sqrt(c / few))) > noise}
-    known = np.array(sorted(sorted(gap, key=lambda h: (-gap[h], h))[:most_features]), np.uint64)
+    gap = {h: x for h, (c, t) in counts.items() if abs(x := np.sqrt(t / many) - np.sqrt(c / few)) > noise}
+    known = np.array(sorted(sorted(gap, key=lambda h: (-abs(gap[h]), h))[:most_features]), np.uint64)
     if not len(known) or toxic.all() or not toxic.any():
         return Chain(known[:0], [])
-    x = np.zeros((len(texts), len(known) + labels.shape[1]), np.float32)
+    x = np.zeros((len(texts), len(known) + len(CATEGORIES)), np.float32)
     x[:, len(known)] = 1
     for row, data, at in w.slices(texts):
         text, column, count = _present(data, at, known)
         x[row + text, column] = count
+    labels = degrees(x[:, :len(known)] @ np.array([gap[h] > 0 for h in known.tolist()], np.float32), toxic)
     fold, weights = np.arange(len(texts)) % FOLDS, []
     for k in range(labels.shape[1]):
         y, seen = labels[:, k].astype(np.float32), x[:, :len(known) + 1 + k]
@@ -140,7 +148,7 @@ def _classify(chain, names):
 
 
 def classify_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS, threshold: float = THRESHOLD) -> DataFrame:
-    """doc_id, a probability for each category (p_insult, ...), and the verdict `toxic`.
+    """doc_id, a probability for each category (p_severe, p_strong, p_toxic), and the verdict `toxic`.
 
     labels has doc_id and toxic (0 or 1) for some of docs.  The chain learns
     from at most most_rows of either kind, picked by a hash of the id.  Without
@@ -151,11 +159,8 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAIN
     chosen = some_rows(rows.where("toxic = 1"), most_rows, "doc_id").unionAll(some_rows(rows.where("toxic = 0"), most_rows, "doc_id"))
     # At most two times most_rows ids, so they can go to every task.
     sample = documents(docs).join(F.broadcast(chosen), "doc_id").where("text is not null")
-    words = F.split(F.lower("text"), "[^a-z]+")
-    finer = [(F.arrays_overlap(words, F.lit(list(x))) & (F.col("toxic") == 1)).cast("int").alias(name) for name, x in (("insult", INSULTS), ("contempt", CONTEMPT))]
-    sample = sample.select("text", *finer, "toxic").orderBy(F.xxhash64("text"), "text", "toxic").toArrow()
-    labels = np.stack([sample.column(c).to_numpy() for c in CATEGORIES], axis=1)
-    chain = docs.sparkSession.sparkContext.broadcast(fit(sample.column("text").combine_chunks(), labels))
+    sample = sample.select("text", "toxic").orderBy(F.xxhash64("text"), "text", "toxic").toArrow()
+    chain = docs.sparkSession.sparkContext.broadcast(fit(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy()))
     names = [f"p_{c}" for c in CATEGORIES]
     found = documents(docs).mapInArrow(_classify(chain, names), "doc_id long, " + ", ".join(f"{c} double" for c in names))
     return found.withColumn("toxic", F.col(names[-1]) >= threshold)

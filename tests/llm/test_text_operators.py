@@ -204,6 +204,16 @@ def test_toxicity_is_known_on_unseen_text(spark, data_dir):
     assert not toxicity.classify_toxicity(docs, labels.limit(0)).where("toxic").count()
 
 
+def test_every_degree_of_toxicity_is_found_in_every_language(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    unseen = docs.join(labels.where("doc_id % 3 = 0 and toxic = 1"), "doc_id").select("doc_id", "text", "lang")
+    found = toxicity.classify_toxicity(docs.join(labels, "doc_id", "left_semi"), labels.where("doc_id % 3 <> 0"))
+    rows = found.join(unseen, "doc_id").collect()
+    for lang in ("en", "de", "fr", "es"):
+        for category in toxicity.CATEGORIES:
+            assert any(r[f"p_{category}"] >= 0.5 for r in rows if r.lang == lang), (lang, category)
+
+
 def test_empty_tables(spark, tokenizers, scratch):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int, item_id long, page_id long, url string, html string")
     ranks = f"{tokenizers}/byte_bpe_50k.tiktoken"
