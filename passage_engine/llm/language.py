@@ -14,15 +14,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passage_engine.llm import words as w
-from passage_engine.llm.steps import documents, some_rows
+from passage_engine.llm.steps import documents
 from passage_engine.session import read_table
 
 UNKNOWN = "und"
-#: The model is fitted on at most so many labelled documents, and on so many of their words.
+#: The model is fitted on about so many distinct labelled texts at most, and on so many of their words.
 TRAINING_DOCS = 2_000
 TRAINING_WORDS = 200_000
 _SLOTS = 1 << 16
@@ -216,16 +216,39 @@ def _label(model):
     return run
 
 
+def _share(sizes: list[int], most: int) -> int:
+    """How many texts each language may give, so that all give `most` at most; what small ones leave goes to the others."""
+    for k, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - k) > most:
+            return max(1, most // (len(sizes) - k))
+        most -= size
+    return max(sizes, default=1)
+
+
+def training_texts(labelled: DataFrame, most: int) -> DataFrame:
+    """Distinct (text, lang) of every language, always the same ones: those with the smallest hash of the text.
+
+    There are about `most` of them at most, as sizes are estimates, or one for each language if that is more.
+    """
+    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()
+    share, order = _share([r.n for r in sizes], most), F.xxhash64("text")
+    # Of a large language only about twice its share is looked at more closely, and some more so that none falls short.
+    sizes = labelled.sparkSession.createDataFrame([(r.lang, max(1, r.n)) for r in sizes], "lang string, n long")
+    rows = rows.join(F.broadcast(sizes), "lang").where(F.pmod(order, "n") < 2 * share + 50).select("text", "lang").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "text"))
+    return rows.withColumn("place", place).where(F.col("place") <= share).orderBy(order, "text", "lang").select("text", "lang")
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> DataFrame:
     """(doc_id, lang_pred, score): the language of each whole text, and the mean probability of its words for it.
 
-    labelled has text and lang; the model learns from at most most_docs of its
-    rows, picked by a hash of the text.  A text that is null or has no letter
+    labelled has text and lang; the model learns from about most_docs of its
+    distinct texts at most, with every language among them.  A text that is null or has no letter
     is `und` with score 0, as is every text if nothing is labelled.  docs needs
     doc_id and text; other columns are ignored.
     """
-    sample = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sample = some_rows(sample, most_docs, "text", "lang").toArrow()
+    sample = training_texts(labelled, most_docs).toArrow()
     model = fit(sample.column("text").combine_chunks(), sample.column("lang").to_pylist())
     model = docs.sparkSession.sparkContext.broadcast(model)
     return documents(docs).mapInArrow(_label(model), "doc_id long, lang_pred string, score double")

@@ -194,6 +194,24 @@ def test_language_is_known_on_unseen_and_mixed_text(spark, data_dir):
     assert {r.lang_pred for r in language.identify_languages(unseen, seen.limit(0)).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_among_many_copies(spark):
+    """Invented prose: one language in 4 of 8,000 rows, and half of the rows one text."""
+    rng = random.Random(3)
+
+    def prose(letters):
+        vocabulary = ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(150)]
+        return lambda: " ".join(rng.choices(vocabulary, k=40))
+
+    common, other, rare = prose("abcdefgh"), prose("ijklmnop"), prose("qrstuvwx")
+    rows = [(common(), "aa") for _ in range(2000)] + [(other(), "bb") for _ in range(1996)] + [(common(), "aa")] * 4000 + [(rare(), "cc") for _ in range(4)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    chosen = language.training_texts(labelled, 300).collect()
+    assert len(set(chosen)) == len(chosen) and collections.Counter(r.lang for r in chosen) == {"aa": 148, "bb": 148, "cc": 4}
+    unseen = [(i, text()) for i, text in enumerate([common, other, rare] * 10)]
+    found = language.identify_languages(spark.createDataFrame(unseen, "doc_id long, text string"), labelled, 300).collect()
+    assert all(r.lang_pred == ("aa", "bb", "cc")[r.doc_id % 3] for r in found)
+
+
 def test_toxicity_is_known_on_unseen_text(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     unseen = labels.where("doc_id % 3 = 0")
