@@ -152,6 +152,17 @@ def test_quality_counts(docs, texts):
     assert not any(r.kept and r.base_failed for r in got)
 
 
+def test_stop_words_are_asked_of_their_languages_only(spark):
+    """Invented words, none of them a stop word."""
+    rng = random.Random(4)
+    cyrillic, greek, latin, digits = (" ".join("".join(rng.choices(x, k=6)) for _ in range(80)) for x in ("абвгдежзик", "αβγδεζηθικ", "aijkmtuvyö", "0123456789"))
+    rows = [(1, cyrillic, None, True), (2, greek, "und", True), (3, latin, "fi", True), (4, cyrillic, "ru-RU", True),
+            (5, latin, None, False), (6, latin, "en", False), (7, latin, "de_AT", False), (8, digits, None, False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, good boolean")
+    assert {r.doc_id: r.kept for r in quality.judge_quality(docs).collect()} == {i: good for i, _, _, good in rows}
+    assert {r.doc_id for r in quality.judge_quality(docs.drop("lang")).where("kept").collect()} == {1, 2, 4}
+
+
 def test_long_texts_encode_as_if_whole(docs, texts, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.tiktoken"
     with open(path, "rb") as f:
