@@ -30,54 +30,67 @@ from passage_engine.session import read_table
 LETTERS = w.ALPHANUMERIC.copy()
 LETTERS[ord("0"):ord("9") + 1] = False
 LEAST_DOCUMENTS = 10
-#: Bytes of the shortest prefixes; every level doubles them.
-FIRST_PREFIX = 4
+#: Bytes of the shortest prefixes, and how many times longer those of the next level are.
+FIRST_PREFIX, LONGER = 4, 4
 BEST_TERMS = 10
 #: Terms whose probabilities are compared at once, for all sources of a language.
 TERMS_AT_ONCE = 4096
-_TALLY = "lang string, source string, term binary, shared int, docs long, n long"
+#: Bytes of kept prefixes up to which every task gets them all; beyond that they are joined by shuffling.
+SENT_PREFIXES = 16 << 20
+_TALLY = "lang string, term binary, docs array<long>, found array<struct<source:string,n:long>>"
+
+
+def _lists(ends: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), values)
+
+
+def _coded(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    coded = column.dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
 def _tallied(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """For each lang, source, term and number of levels shared with the term before: documents and occurrences."""
+    """For each lang and term the occurrences by source, and the documents to count it for at every level."""
     data, at = w.text_bytes(batch.column("text"))
     data = w.LOWER[data]
-    found = w.find_words(data, at, LETTERS)
-    ends = np.concatenate([[0], np.cumsum(found.ends - found.starts)]).astype(np.int64)
-    terms = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data[LETTERS[data]])])
-    coded = terms.dictionary_encode()
-    order = pc.sort_indices(coded.dictionary).to_numpy()
-    names, rank = coded.dictionary.take(pa.array(order)), np.empty(len(order), np.int64)
+    words = w.find_words(data, at, LETTERS)
+    ends = np.concatenate([[0], np.cumsum(words.ends - words.starts)]).astype(np.int64)
+    term, names = _coded(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data[LETTERS[data]])]))
+    order = pc.sort_indices(names).to_numpy()
+    names, rank = names.take(pa.array(order)), np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
 
     size = max(1, len(names))
-    pairs, times = np.unique(w.owners(found.first) * size + rank[coded.indices.to_numpy()], return_counts=True)
+    pairs, times = np.unique(w.owners(words.first) * size + rank[term], return_counts=True)
     doc, term = np.divmod(pairs, size)
     follows = np.zeros(len(pairs), bool)
     follows[1:] = doc[1:] == doc[:-1]
-    shared, level = np.zeros(len(pairs), np.int64), FIRST_PREFIX
+    # Number of levels at which a term has the same prefix as the term before it in its document.
+    shared, length, levels = np.zeros(len(pairs), np.int64), FIRST_PREFIX, 1
     longest = pc.max(pc.binary_length(names)).as_py() or 0
-    while level <= longest:
-        head = pc.binary_slice(names, 0, level)
+    while length <= longest:
+        head = pc.binary_slice(names, 0, length)
         block = np.concatenate([[0], np.cumsum(pc.not_equal(head[1:], head[:-1]).to_numpy(zero_copy_only=False))])[term]
         shared[1:] += follows[1:] & (block[1:] == block[:-1])
-        level *= 2
-
-    groups = pa.StructArray.from_arrays([batch.column(c).cast(pa.string()) for c in ("lang", "source")], ["lang", "source"])
-    keys: dict = {}
-    group = np.array([keys.setdefault((g["lang"], g["source"]), len(keys)) for g in groups.to_pylist()], np.int64)
-    levels = int(shared.max(initial=0)) + 1
-    each, place, docs = np.unique((group[doc] * size + term) * levels + shared, return_inverse=True, return_counts=True)
-    n = np.bincount(place, times, len(each)).astype(np.int64)
-    owner, term = np.divmod(each // levels, size)
-    # A row without a term for each group, so that one without any word is known too.
-    none = np.zeros(len(keys), np.int64)
-    owner = pa.array(np.concatenate([np.arange(len(keys)), owner]))
-    lang, source = (pa.array([k[i] for k in keys], pa.string()).take(owner) for i in (0, 1))
-    texts = pa.concat_arrays([pa.array([b""] * len(keys), pa.binary()), names.take(pa.array(term)).cast(pa.binary())])
-    return pa.RecordBatch.from_arrays([lang, source, texts, pa.array(np.concatenate([none, each % levels]), pa.int32()),
-                                       pa.array(np.concatenate([none, docs])), pa.array(np.concatenate([none, n]))],
-                                      ["lang", "source", "term", "shared", "docs", "n"])
+        length, levels = length * LONGER, levels + 1
+
+    lang, langs = _coded(batch.column("lang"))
+    source, sources = _coded(batch.column("source"))
+    row = lang[doc] * size + term
+    rows, row = np.unique(row, return_inverse=True)
+    docs = np.bincount(row * levels + shared, minlength=len(rows) * levels).reshape(-1, levels).cumsum(axis=1)
+    held, place = np.unique(row * len(sources) + source[doc], return_inverse=True)
+    n = np.bincount(place, times, len(held)).astype(np.int64)
+    # The empty term stands for the documents themselves, so that a source without any word is known too.
+    known = np.unique(lang * len(sources) + source)
+    source = pa.array(np.concatenate([known, held]) % len(sources))
+    found = pa.StructArray.from_arrays([sources.take(source), pa.array(np.concatenate([np.zeros(len(known), np.int64), n]))], ["source", "n"])
+    per_row = np.concatenate([np.bincount(known // len(sources), minlength=len(langs)), np.bincount(held // len(sources), minlength=len(rows))])
+    docs = np.concatenate([np.zeros((len(langs), levels), np.int64), docs])
+    terms = pa.concat_arrays([pa.array([b""] * len(langs), pa.binary()), names.take(pa.array(rows % size)).cast(pa.binary())])
+    return pa.RecordBatch.from_arrays([langs.take(pa.array(np.concatenate([np.arange(len(langs)), rows // size]))), terms,
+                                       _lists(np.arange(1, len(docs) + 1) * levels, pa.array(docs.ravel())), _lists(np.cumsum(per_row), found)],
+                                      ["lang", "term", "docs", "found"])
 
 
 def tally_terms(docs: DataFrame) -> DataFrame:
@@ -92,19 +105,24 @@ def tally_terms(docs: DataFrame) -> DataFrame:
     return known.mapInArrow(tally, _TALLY)
 
 
+def _only(rows: DataFrame, kept: DataFrame, column: str) -> DataFrame:
+    """rows whose lang and `column` are in kept, which is broadcast if it is small."""
+    size = kept.agg(F.sum(F.octet_length("lang") + F.octet_length(column) + 16)).first()[0] or 0
+    return rows.join(F.broadcast(kept) if size <= SENT_PREFIXES else kept, ["lang", column], "left_semi")
+
+
 def frequent_terms(tallies: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """(lang, term): terms in at least `least` documents of a language, found prefix by prefix."""
-    rows, level, length = tallies.where("octet_length(term) > 0"), 0, FIRST_PREFIX
+    rows, level, length = tallies.where("octet_length(term) > 0").select("lang", "term", "docs"), 1, FIRST_PREFIX
     while True:
-        head = F.expr(f"substring(term, 1, {length})")
-        kept = stored(rows.where(F.col("shared") <= level).groupBy("lang", head.alias("head"))
-                      .agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least).select("lang", "head"), "prefixes")
+        headed = rows.withColumn("head", F.expr(f"substring(term, 1, {length})"))
+        here = F.expr(f"element_at(docs, least({level}, size(docs)))")
+        kept = stored(headed.groupBy("lang", "head").agg(F.sum(here).alias("docs")).where(F.col("docs") >= least).select("lang", "head"), "prefixes")
         longest = kept.agg(F.max(F.octet_length("head"))).first()[0] or 0
         if longest < length:  # every prefix left is a whole term
             return kept.withColumnRenamed("head", "term")
-        # The stored prefixes are broadcast only if their files are small enough for Spark's own limit.
-        rows = rows.withColumn("head", head).join(kept, ["lang", "head"], "left_semi").drop("head")
-        level, length = level + 1, length * 2
+        rows = _only(headed, kept, "head").drop("head")
+        level, length = level + 1, length * LONGER
 
 
 def _share(count: str, total: str, terms: str) -> Column:
@@ -162,9 +180,10 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, best: int = BES
     """
     tallies = stored(tally_terms(docs), "tallies")
     terms = stored(frequent_terms(tallies, least), "terms")
-    counts = stored(tallies.join(terms, ["lang", "term"], "left_semi").groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "counts")
+    counts = _only(tallies, terms, "term").select("lang", "term", F.inline("found"))
+    counts = stored(counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "counts")
 
-    groups = tallies.where("octet_length(term) = 0").select("lang", "source").distinct()
+    groups = tallies.where("octet_length(term) = 0").select("lang", F.inline("found")).select("lang", "source").distinct()
     groups = groups.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
     groups = groups.join(terms.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left").fillna(0, ["total", "terms"])
     lang = Window.partitionBy("lang")
