@@ -1,4 +1,4 @@
-"""Chunk span expression: overlapping windows that prefer to end at a full stop.
+"""Overlapping text windows that prefer to end at a full stop.
 
 For normalised text of length L (code points), window W and overlap O, start
 at i = 0 and, while i < L, take the slice [i, min(i + W, L)).  If the slice's
@@ -10,20 +10,25 @@ by max(1, len(piece) - O).
 * ``tail="slide"`` keeps going until i reaches L, so the last characters come
   again as ever shorter suffixes (the behaviour of the original JVM chunker).
 
-The stop-mode spans are a prefix of the slide-mode spans.  Because each start
-depends on the previous cut, the spans are a fold, written as a Spark
-``aggregate`` over a bounded ``sequence`` of steps.  The bound is computed per
-row from L, so the fold never truncates a document.
+The stop-mode pieces are a prefix of the slide-mode pieces.  Each start depends
+on the cut before it, so a text is walked once from its start.  Spark's strings
+are UTF-8 and finds a character by counting from the first, which makes such a
+walk quadratic in column functions; an Arrow function walks a string that
+can be indexed, in time proportional to its length.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TAILS = ("stop", "slide")
 
-SPAN_TYPE = "array<struct<start:int,len:int>>"
+PIECE_TYPE = "array<struct<start:int,text:string>>"
 
 
 def check_chunk_params(window: int, overlap: int, tail: str) -> None:
@@ -35,66 +40,38 @@ def check_chunk_params(window: int, overlap: int, tail: str) -> None:
         raise ValueError(f"tail must be one of {TAILS}")
 
 
-def cut_index(window: int) -> int:
-    """Smallest 0-based index of a '.' that may end a piece: floor(0.6 W) in double."""
-    return int(window * 0.6)
-
-
-def step_bound(length: Column, window: int, overlap: int, tail: str) -> Column:
-    """An upper bound on the number of pieces for a text of the given length."""
-    advance = max(1, cut_index(window) + 1 - overlap)
-    bound = F.floor(length / advance).cast("int") + 2
-    if tail == "slide":
-        bound = bound + overlap + 4
-    return bound
-
-
-def chunk_spans(text: Column, window: int = 1400, overlap: int = 200, tail: str = "stop") -> Column:
-    """``array<struct<start int, len int>>`` of piece spans over already normalised text."""
+def piece_spans(text: str, window: int, overlap: int, tail: str) -> list[tuple[int, int]]:
+    """(start, end) of every piece of one normalised text."""
+    least_stop, length, at, spans = int(window * 0.6), len(text), 0, []
+    while at < length:
+        end = min(at + window, length)
+        stop = text.rfind(".", at + least_stop, end)
+        end = stop + 1 if stop >= 0 else end
+        spans.append((at, end))
+        if tail == "stop" and end == length:
+            break
+        at = max(at + 1, end - overlap)
+    return spans
+
+
+@lru_cache(maxsize=None)
+def _cutter(window: int, overlap: int, tail: str):
+    @F.arrow_udf(PIECE_TYPE)
+    def pieces(texts: pa.Array) -> pa.Array:
+        starts, parts, counts = [], [], [0]
+        for text in texts:
+            text = text.as_py() or ""
+            spans = piece_spans(text, window, overlap, tail)
+            starts += [a for a, _ in spans]
+            parts += [text[a:b] for a, b in spans]
+            counts.append(len(starts))
+        rows = pa.StructArray.from_arrays([pa.array(np.array(starts, np.int32)), pa.array(parts, pa.string())], ["start", "text"])
+        return pa.ListArray.from_arrays(pa.array(np.array(counts, np.int32)), rows)
+
+    return pieces
+
+
+def chunk_pieces(text: Column, window: int = 1400, overlap: int = 200, tail: str = "stop") -> Column:
+    """``array<struct<start int, text string>>`` of the pieces of already normalised text; NULL has none."""
     check_chunk_params(window, overlap, tail)
-    cut = cut_index(window)
-
-    def step(state: Column, _k: Column) -> Column:
-        n = state["n"]
-
-        def piece_len(i: Column) -> Column:
-            slen = F.least(F.lit(window), n - i)
-            r = F.instr(F.reverse(F.substring(text, i + 1, window)), ".")
-            return F.when((r > 0) & (slen - r >= cut), slen - r + 1).otherwise(slen)
-
-        def advance(pl: Column) -> Column:
-            nxt = state["i"] + F.greatest(F.lit(1), pl - overlap)
-            finished = nxt >= n
-            if tail == "stop":
-                finished = finished | (state["i"] + pl >= n)
-            return F.struct(
-                nxt.alias("i"),
-                n.alias("n"),
-                finished.alias("done"),
-                F.concat(
-                    state["spans"],
-                    F.array(F.struct(state["i"].alias("start"), pl.cast("int").alias("len"))),
-                ).alias("spans"),
-            )
-
-        # transform over a one-element array binds the piece length once.
-        moved = F.element_at(F.transform(F.array(piece_len(state["i"])), advance), 1)
-        return F.when(state["done"], state).otherwise(moved)
-
-    # The text length is computed once and carried in the fold state.
-    def fold(n: Column) -> Column:
-        init = F.struct(
-            F.lit(0).alias("i"),
-            n.alias("n"),
-            (n <= 0).alias("done"),
-            F.array().cast(SPAN_TYPE).alias("spans"),
-        )
-        return F.aggregate(
-            F.sequence(F.lit(1), F.greatest(step_bound(n, window, overlap, tail), F.lit(1))),
-            init,
-            step,
-            lambda s: s["spans"],
-        )
-
-    spans = F.element_at(F.transform(F.array(F.length(text)), fold), 1)
-    return F.when(text.isNull(), F.array().cast(SPAN_TYPE)).otherwise(spans)
+    return _cutter(window, overlap, tail)(text)

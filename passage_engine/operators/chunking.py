@@ -1,7 +1,7 @@
 """Document text to numbered chunks, without a shuffle.
 
-Every step here is a narrow, per-row transformation: normalising, the span
-fold, cutting, trimming, filtering and numbering all happen on the
+Every step here is a narrow, per-row transformation: normalising, cutting,
+trimming, filtering and numbering all happen on the
 document's own row, and ``posexplode`` emits the chunks.  Numbering kept
 chunks by their position in the filtered array gives the same ids as a
 ``row_number`` window over ``raw_pos`` without the exchange that window would
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passage_engine.functions.chunking import check_chunk_params, chunk_spans
+from passage_engine.functions.chunking import check_chunk_params, chunk_pieces
 from passage_engine.functions.text import jvm_trim, normalize_whitespace
 
 DEFAULT_WINDOW = 1400
@@ -26,24 +26,10 @@ def normalize_text(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn(text_col, normalize_whitespace(text_col))
 
 
-def _pieces(norm: Column, window: int, overlap: int, tail: str) -> Column:
-    """``array<struct<raw_pos, start, text>>`` of untrimmed pieces of normalised text."""
-    spans = chunk_spans(norm, window, overlap, tail)
-    return F.transform(
-        spans,
-        lambda s, pos: F.struct(
-            pos.alias("raw_pos"),
-            s["start"].alias("start"),
-            F.substring(norm, s["start"] + 1, s["len"]).alias("text"),
-        ),
-    )
-
-
 def _with_norm(docs: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:
     """Key columns plus the normalised text in its own column ``_norm``.
 
-    The lambdas of the span fold refer to ``_norm`` many times; keeping it a
-    column (rather than an inline expression) makes Spark normalise once.
+    Keeping it a column (rather than an inline expression) makes Spark normalise once.
     """
     return docs.select(*key_cols, F.coalesce(normalize_whitespace(text_col), F.lit("")).alias("_norm"))
 
@@ -57,13 +43,12 @@ def chunk_documents(docs: DataFrame, key_cols: list[str], text_col: str = "text"
     the normalised text.
     """
     check_chunk_params(window, overlap, tail)
-    norm = F.col("_norm")
     pieces = _with_norm(docs, key_cols, text_col).select(
-        *key_cols, F.explode(_pieces(norm, window, overlap, tail)).alias("_p"))
+        *key_cols, F.posexplode(chunk_pieces(F.col("_norm"), window, overlap, tail)).alias("raw_pos", "_p"))
     return pieces.select(
         *key_cols,
-        F.col("_p.raw_pos").cast("int").alias("raw_pos"),
-        F.col("_p.start").cast("int").alias("start"),
+        "raw_pos",
+        "_p.start",
         F.col("_p.text").alias("text"),
     )
 
@@ -76,8 +61,8 @@ def kept_chunk_array(norm: Column, window: int = DEFAULT_WINDOW, overlap: int =
     """
     check_chunk_params(window, overlap, tail)
     trimmed = F.transform(
-        _pieces(norm, window, overlap, tail),
-        lambda p: F.struct(p["raw_pos"].alias("raw_pos"), jvm_trim(p["text"]).alias("text")),
+        chunk_pieces(norm, window, overlap, tail),
+        lambda p, pos: F.struct(pos.alias("raw_pos"), jvm_trim(p["text"]).alias("text")),
     )
     return F.filter(trimmed, lambda p: F.length(p["text"]) >= min_chars)
 
@@ -126,19 +111,16 @@ def chunk_stats(docs: DataFrame, key_cols: list[str], text_col: str = "text",
     and no join back to the documents is needed.
     """
     check_chunk_params(window, overlap, tail)
-    norm = F.col("_norm")
     staged = docs.select(
         *key_cols,
         F.coalesce(F.length(text_col), F.lit(0)).cast("bigint").alias("text_len"),
         F.coalesce(normalize_whitespace(text_col), F.lit("")).alias("_norm"),
     )
-    spanned = staged.select(*key_cols, "text_len", "_norm", chunk_spans(norm, window, overlap, tail).alias("_spans"))
-    kept = F.filter(
-        F.col("_spans"), lambda s: F.length(jvm_trim(F.substring(norm, s["start"] + 1, s["len"]))) >= min_chars
-    )
-    return spanned.select(
+    cut = staged.select(*key_cols, "text_len", chunk_pieces(F.col("_norm"), window, overlap, tail).alias("_pieces"))
+    kept = F.filter("_pieces", lambda p: F.length(jvm_trim(p["text"])) >= min_chars)
+    return cut.select(
         *key_cols,
         "text_len",
-        F.size("_spans").cast("bigint").alias("raw_chunks"),
+        F.size("_pieces").cast("bigint").alias("raw_chunks"),
         F.size(kept).cast("bigint").alias("kept_chunks"),
     )

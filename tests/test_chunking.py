@@ -1,10 +1,13 @@
 """Chunk spans, normalising and filtering on small hand-made documents."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from passage_engine.functions.chunking import piece_spans
 from passage_engine.operators.chunking import chunk_documents, chunk_stats, chunk_table, normalize_text
 
 
@@ -73,3 +76,24 @@ def test_numbering_has_no_gaps(spark):
     ids = [r.chunk_id for r in chunk_table(df, ["doc_id"]).orderBy("raw_pos").collect()]
     assert ids == list(range(len(ids)))
     assert F is not None
+
+
+@pytest.mark.parametrize("tail", ["stop", "slide"])
+def test_time_grows_with_the_length_of_a_text(spark, tail):
+    """Ten times the text may take at most twelve times as long."""
+    sentence = "Made up für this test, with a stop somewhere near its end. "
+
+    def seconds(n):
+        text = sentence * (n // len(sentence))
+        begun = time.perf_counter()
+        piece_spans(text, 1400, 200, tail)
+        return time.perf_counter() - begun
+
+    seconds(5_000_000)
+    assert min(seconds(50_000_000) for _ in range(3)) <= 12 * max(seconds(5_000_000) for _ in range(5))
+
+
+def test_a_long_text_is_cut_in_one_task(spark):
+    df = spark.createDataFrame([("d", 12_000_000)], "doc_id string, n int").selectExpr("doc_id", "repeat('Made up. ', n div 9) as text")
+    last = chunk_documents(df, ["doc_id"]).orderBy("start", ascending=False).first()
+    assert last.start + len(last.text) == 12_000_000 // 9 * 9 - 1
