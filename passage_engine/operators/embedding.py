@@ -17,8 +17,9 @@ Three embedders are provided:
 * :class:`TokenVectorEmbedder` averages pretrained token vectors, with the same
   batches and retries.
 
-Embedders are deterministic, but a lazy plan can run a model call more than
-once; persist or write embedded tables before reusing them.
+A lazy plan can run a model call more than once.  An embedder whose answers are
+always the same says so with ``repeatable``; the vectors of any other are
+stored when they are first computed (:mod:`passage_engine.sources.vector_store`).
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ def _dense_from_codes(dim: int):
 class HashingEmbedder:
     """Offline signed feature-hashing embedder as a column expression."""
 
+    repeatable = True
+
     def __init__(self, dim: int = 64, model: str | None = None):
         if dim < 1:
             raise ValueError("dim must be at least 1")
@@ -115,6 +118,7 @@ class BatchEmbedder:
     """
 
     batch_size = 32
+    repeatable = False
     max_partitions: int | None = None
 
     def ask(self, texts: Sequence[str]) -> list[list[float]] | None:
@@ -201,6 +205,8 @@ class TokenVectorEmbedder(BatchEmbedder):
     whole model, so one above ``max_bytes`` is refused.
     """
 
+    repeatable = True
+
     def __init__(self, token_vectors: DataFrame, dim: int = 64, name: str = "token-mean",
                  max_bytes: int = 512 * 1024 * 1024):
         from passage_engine.operators.stats import token_vocabulary
@@ -233,9 +239,10 @@ class TokenVectorEmbedder(BatchEmbedder):
 
 def embed_chunks(chunks: DataFrame, embedder=None, text_col: str = "text", vec_col: str = "vec",
                  batch_size: int | None = None) -> DataFrame:
-    """Embed a text column with the given embedder (hashing by default)."""
-    embedder = embedder or HashingEmbedder()
-    return embedder.embed(chunks, text_col=text_col, vec_col=vec_col, batch_size=batch_size)
+    """Embed a text column with the given embedder (hashing by default), asking a model once for each text."""
+    from passage_engine.sources.vector_store import embed_once
+
+    return embed_once(chunks, embedder or HashingEmbedder(), text_col, vec_col, batch_size)
 
 
 def embed_queries(queries: DataFrame, embedder=None, metric: str = "cosine",

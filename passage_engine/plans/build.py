@@ -13,7 +13,7 @@ beside the index and returns them with the stored rows in a :class:`BuildResult`
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,15 @@ from passage_engine.session import checkpoint_root, spread_rows
 from passage_engine.sources.files import ERROR_MISSING, extract_text, load_files
 from passage_engine.sources.index_store import WriteReport, read_index_rows, write_index, write_reports
 from passage_engine.sources.manifest import clean_manifest, duplicate_doc_ids
+from passage_engine.sources.vector_store import VectorStore, embed_once, text_digest
 
 
 @dataclass
 class ChunkParams:
-    """Chunking, embedding and routing settings shared by every build."""
+    """Chunking, embedding and routing settings shared by every build.
+
+    With ``vectors`` builds keep the model's answers there and reuse them.
+    """
 
     window: int = DEFAULT_WINDOW
     overlap: int = DEFAULT_OVERLAP
@@ -46,6 +50,7 @@ class ChunkParams:
     metric: str = "cosine"
     embedder: object = field(default_factory=HashingEmbedder)
     batch_size: int | None = None
+    vectors: VectorStore | None = None
 
     @property
     def model(self) -> str:
@@ -63,6 +68,7 @@ class BuildResult:
     missing: DataFrame | None = None
     errors: DataFrame | None = None
     rejected: DataFrame | None = None
+    calls: DataFrame | None = None
 
 
 def index_rows_from_documents(docs: DataFrame, params: ChunkParams | None = None,
@@ -83,8 +89,7 @@ def embedded_chunks(docs: DataFrame, p: ChunkParams, key_col: str = "doc_id", te
     chunks = chunk_table(spread_rows(docs), [key_col], text_col, p.window, p.overlap, p.tail, p.min_chars)
     if key_col != "doc_id":
         chunks = chunks.withColumnRenamed(key_col, "doc_id")
-    embedded = p.embedder.embed(chunks.select("doc_id", "chunk_id", "text"), text_col="text", vec_col="vec",
-                                batch_size=p.batch_size)
+    embedded = embed_once(chunks.select("doc_id", "chunk_id", "text"), p.embedder, batch_size=p.batch_size, store=p.vectors)
     return normalize_vectors(embedded, p.metric).select("doc_id", "chunk_id", "text", "vec")
 
 
@@ -154,6 +159,25 @@ def build_index_from_manifest(manifest_lines: DataFrame, files: DataFrame, index
                        **write_reports(spark, index_path, {"missing": missing, "errors": errors, "rejected": rejected}))
 
 
+def rebuild_with_stored_vectors(before: DataFrame, after: DataFrame, index_path: str, vectors_path: str,
+                                params: ChunkParams | None = None) -> BuildResult:
+    """Index some extractions and then, in place of that index, all of them, with vectors kept between the builds.
+
+    The rows of the second build have ``reused``: whether the first one stored a
+    chunk with the same text.  The report ``calls`` counts for each build the texts
+    that were sent to the model and those whose vectors were there already.
+    """
+    store, spark = VectorStore(vectors_path), after.sparkSession
+    p = replace(params or ChunkParams(), vectors=store)
+    first = build_index_from_texts(before, index_path, p).rows
+    result = build_index_from_texts(after, index_path, p)
+    seen = first.select(text_digest("text").alias("_digest")).distinct().withColumn("reused", F.lit(True))
+    rows = (result.rows.withColumn("_digest", text_digest("text")).join(seen, "_digest", "left").drop("_digest")
+            .withColumn("reused", F.col("reused").isNotNull()))
+    calls = spark.createDataFrame([(i + 1, *c) for i, c in enumerate(store.calls)], "build int, texts_sent bigint, texts_reused bigint")
+    return replace(result, rows=rows, **write_reports(spark, index_path, {"calls": calls}))
+
+
 def build_index_from_documents(docs: DataFrame, index_path: str, params: ChunkParams | None = None,
                                mode: str = "overwrite", key_col: str = "doc_id",
                                text_col: str = "text") -> BuildResult:

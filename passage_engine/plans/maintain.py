@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from passage_engine.sources.index_store import (
     write_index,
 )
 from passage_engine.sources.records import bad_records, good_records, parse_record_lines, write_records
+from passage_engine.sources.vector_store import embed_once
 
 
 def append_documents(extractions: DataFrame, index_path: str, params: ChunkParams | None = None) -> DataFrame:
@@ -47,8 +48,7 @@ def append_documents(extractions: DataFrame, index_path: str, params: ChunkParam
         raise FileNotFoundError(f"no index to append to at {index_path}")
     check_compatible(meta, p.metric, p.dimension, p.model)
     docs, _ = documents_from_extractions(extractions)
-    rows = index_rows_from_documents(docs, ChunkParams(p.window, p.overlap, p.min_chars, p.tail, meta.shards,
-                                                       p.metric, p.embedder, p.batch_size))
+    rows = index_rows_from_documents(docs, replace(p, shards=meta.shards))
     write_index(rows, index_path, p.metric, p.model, meta.shards, "append", p.dimension)
     return read_index_rows(spark, index_path)
 
@@ -104,7 +104,7 @@ def upsert_documents(extractions: DataFrame, index_path: str,
     current = latest_current_documents(extractions).join(rejected.select("doc_id"), "doc_id", "left_anti")
     changed = current.select("doc_id").distinct()
     docs = current.filter(F.col("_usable")).select("doc_id", "path", "text")
-    p_idx = ChunkParams(p.window, p.overlap, p.min_chars, p.tail, meta.shards, p.metric, p.embedder, p.batch_size)
+    p_idx = replace(p, shards=meta.shards)
     new_rows = index_rows_from_documents(docs, p_idx)
     old = read_index_rows(spark, index_path)
 
@@ -177,8 +177,7 @@ def reembed_rows(rows: DataFrame, out_path: str, embedder=None, metric: str = "c
                  shards: int = 8) -> DataFrame:
     """Re-embed the text of index rows into a new index at ``out_path``."""
     embedder = embedder or HashingEmbedder()
-    fresh = normalize_vectors(embedder.embed(rows.select("doc_id", "chunk_id", "text", "shard"), "text", "vec"),
-                              metric)
+    fresh = normalize_vectors(embed_once(rows.select("doc_id", "chunk_id", "text", "shard"), embedder), metric)
     write_index(fresh.select(*INDEX_COLUMNS), out_path, metric, embedder.model, shards, "overwrite",
                 getattr(embedder, "dim", None))
     return read_index_rows(rows.sparkSession, out_path)

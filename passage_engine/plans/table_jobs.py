@@ -109,6 +109,13 @@ def build_from_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.rows
 
 
+def rebuild_reusing_vectors(spark: SparkSession, tables_dir: str, since: str = "2026-04-01 00:00:00") -> DataFrame:
+    """The index of all extractions, built after one of those made before `since`, and which chunks kept their vectors."""
+    texts = _t(spark, tables_dir, "extracted_texts")
+    earlier = texts.filter(F.col("extracted_at") < F.lit(f"{since} UTC").cast("timestamp"))
+    return build.rebuild_with_stored_vectors(earlier, texts, _loc(spark, "index-rebuilt"), _loc(spark, "vectors")).rows
+
+
 def build_single_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The local builder's job: one shard, replacing whatever index was at the location."""
     loc = _loc(spark, "index-single-shard")
