@@ -26,7 +26,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passage_engine.operators import audit, chunking, documents, embedding, ivf, keywords, records, search, stats
+from passage_engine.operators import audit, chunking, codes, documents, embedding, ivf, keywords, records, search, stats
 from passage_engine.operators.topk import top_candidates
 from passage_engine.plans import build, maintain, repair
 from passage_engine.plans import search as search_jobs
@@ -38,7 +38,6 @@ from passage_engine.streaming import jobs as streams
 DEFAULT_SCAN_FOLDER = "/corpus/theses/2020"
 MAIN_INDEX = "/indexes/main"
 IVF_CELLS = 64
-IVF_PROBES = 12
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -428,20 +427,26 @@ def ivf_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ivf.train_cells(_t(spark, tables_dir, "index_rows"), IVF_CELLS, 64).table
 
 
-def approx_search(spark: SparkSession, tables_dir: str, probes: int = IVF_PROBES) -> DataFrame:
-    rows = spread(_t(spark, tables_dir, "index_rows"))
-    cells = ivf.train_cells(rows, IVF_CELLS, 64)
-    hits = ivf.approx_knn(_cosine_queries(spark, tables_dir), rows, cells, _k_bound(spark, tables_dir), probes)
+def _coded_index(spark: SparkSession, tables_dir: str) -> tuple[str, codes.Codebook]:
+    """The stored index rows with their codes, and the codebook stored beside them."""
+    path, rows = _loc(spark, "codes"), spread(_t(spark, tables_dir, "index_rows"))
+    codes.save_codebook(spark, codes.fit_codebook(rows, 64, IVF_CELLS), os.path.join(path, "codebook"))
+    book = codes.load_codebook(spark, os.path.join(path, "codebook"))
+    codes.write_codes(rows, os.path.join(path, "rows"), book)
+    return os.path.join(path, "rows"), book
+
+
+def approx_search(spark: SparkSession, tables_dir: str, probes: int = codes.PROBES) -> DataFrame:
+    """About the best chunks for each logged query, from the codes of the cells nearest to it."""
+    hits = codes.search_codes(_cosine_queries(spark, tables_dir), *_coded_index(spark, tables_dir), probes)
     return hits.select("query_id", "rank", "score", "doc_id", "chunk_id")
 
 
-def approx_recall(spark: SparkSession, tables_dir: str, probes: int = IVF_PROBES, k: int = 10) -> DataFrame:
-    """Recall at ``k`` of inverted-file search against exact search, per query, for the logged queries."""
-    rows = spread(_t(spark, tables_dir, "index_rows"))
+def approx_recall(spark: SparkSession, tables_dir: str, probes: int = codes.PROBES, k: int = 10) -> DataFrame:
+    """Recall at ``k`` of approximate search against exact search, per query, for the logged queries."""
     queries = _cosine_queries(spark, tables_dir).withColumn("k", F.lit(k))
-    cells = ivf.train_cells(rows, IVF_CELLS, 64)
-    approx = ivf.approx_knn(queries, rows, cells, k, probes)
-    exact = search.rank_within(top_candidates(queries, rows, "cosine"), ["query_id"], F.col("k"), k)
+    approx = codes.search_codes(queries, *_coded_index(spark, tables_dir), probes)
+    exact = search.rank_within(top_candidates(queries, spread(_t(spark, tables_dir, "index_rows")), "cosine"), ["query_id"], F.col("k"), k)
     return search_jobs.recall_table(exact, approx, k, probes, IVF_CELLS)
 
 

@@ -1,12 +1,13 @@
-"""Inverted-file search and the batch scorer against exhaustive scoring."""
+"""Search by codes and the batch scorer against exhaustive scoring."""
 
 import os
 
 from pyspark.sql import functions as F
 
-from passage_engine.operators import ivf, search
+from passage_engine.operators import codes, search
 from passage_engine.operators.topk import top_candidates
 from passage_engine.plans import table_jobs as j
+from passage_engine.session import work_location
 
 
 def _exact(queries, rows):
@@ -22,9 +23,28 @@ def test_probing_every_cell_equals_exact_search(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     rows = spark.read.parquet(os.path.join(folder, "index_rows.parquet"))
     queries = j._cosine_queries(spark, folder).withColumn("k", F.lit(10))
-    cells = ivf.train_cells(rows, 8, 64)
-    approx = ivf.approx_knn(queries, rows, cells, 10, probes=8)
-    assert _keyed(approx) == _keyed(_exact(queries, rows))
+    book, path = codes.fit_codebook(rows, 64, cells=8), work_location(spark, "codes")
+    codes.write_codes(rows, path, book)
+    exact = _keyed(_exact(queries, rows))
+    assert _keyed(codes.search_codes(queries, path, book, probes=8)) == exact
+    # In small blocks of queries, and with the scores of the hits exact.
+    some = codes.search_codes(queries, path, book, probes=6, block_bytes=1_000_000)
+    best = {(q, d, c): s for q, _, s, d, c in exact}
+    got = _keyed(some)
+    assert {(q, r) for q, r, *_ in got} == {(q, r) for q, r, *_ in exact}
+    assert all(best[q, d, c] == s for q, _, s, d, c in got if (q, d, c) in best)
+    assert sum((q, d, c) in best for q, _, _, d, c in got) >= 0.9 * len(exact)
+
+
+def test_only_usable_vectors_get_a_code(spark):
+    rows = [(0, "a", 0, [1.0, 0.0]), (0, "b", 0, [0.0, 0.0]), (0, "c", 0, [1.0]), (0, "d", 0, []), (0, "e", 0, None),
+            (0, "f", 0, [float("nan"), 1.0]), (0, "a", 0, [1.0, 0.0])]
+    index, path = spark.createDataFrame(rows, "shard int, doc_id string, chunk_id int, vec array<float>"), work_location(spark, "codes")
+    book = codes.fit_codebook(index, 2, cells=4)
+    codes.write_codes(index, path, book)
+    queries = spark.createDataFrame([(1, [2.0, 1.0], 5), (2, [0.0, 0.0], 5), (3, [2.0, 1.0], 1)], "query_id long, qvec array<float>, k int")
+    got = codes.search_codes(queries, path, book, probes=1).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.doc_id) for r in got] == [(1, 1, "a"), (1, 2, "a"), (3, 1, "a")]
 
 
 def test_recall_at_ten_with_default_probes(spark, data_dir):

@@ -49,5 +49,7 @@ def test_all_cells_probed_equals_exact(tables, size):
     rows, queries = tables
     cells = ivf.train_cells(rows, 5, 4)
     exact = rank_within(topk.top_candidates(queries.where("size(qvec) = 4"), rows), ["query_id"], 5, 5).where("rank <= k")
-    found = ivf.approx_knn(queries, rows, cells, 5, 5, max_broadcast_bytes=size)
+    near = topk.top_candidates(queries.where("size(qvec) = 4"), ivf.assign_cells(rows, cells), max_broadcast_bytes=size, cell_col="cell",
+                               probe_lists=ivf.probe_lists(cells.centroids(), 5))
+    found = rank_within(near, ["query_id"], 5, 5).where("rank <= k")
     assert {(r.query_id, r["rank"], r.chunk_id) for r in found.collect()} == {(r.query_id, r["rank"], r.chunk_id) for r in exact.collect()}
