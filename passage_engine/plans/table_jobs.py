@@ -26,7 +26,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passage_engine.operators import audit, chunking, codes, documents, embedding, ivf, keywords, records, search, stats
+from passage_engine.operators import audit, chunking, codes, documents, embedding, ivf, keywords, postings, records, search, stats
 from passage_engine.operators.topk import top_candidates
 from passage_engine.plans import build, maintain, repair
 from passage_engine.plans import search as search_jobs
@@ -348,6 +348,13 @@ def keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords.keyword_search(query_requests(spark, tables_dir).filter("valid"), spread(_t(spark, tables_dir, "index_rows")))
 
 
+def phrase_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored chunks that quote the longest run of words of each logged query."""
+    path = _loc(spark, "postings")
+    postings.write_postings(spread(_t(spark, tables_dir, "index_rows")), path)
+    return postings.search_postings(spark, path, query_requests(spark, tables_dir).filter("valid"), phrases=True)
+
+
 def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _t(spark, tables_dir, "documents").select("doc_id", "text")
     return search_jobs.search_documents(docs, _t(spark, tables_dir, "benchmark"), k=5)
