@@ -9,7 +9,8 @@ would destroy the line breaks it relies on):
   notice.
 
 Both work on the document's own row with array functions, so they need no
-shuffle and keep line order.
+shuffle and keep line order.  ``drop_shared_lines`` removes lines that recur across
+documents.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 from passage_engine.functions.text import trimmed_lines
 
+# Cells of the sketch that finds lines which may recur.
+SKETCH_CELLS = 1 << 20
+
 # Noise patterns matched anywhere in a line, ignoring case: a URL, and the
 # publishing notices that PDF extraction leaves behind.
 BOILERPLATE_PATTERNS = [
@@ -96,7 +100,37 @@ def clean_documents(docs: DataFrame, text_col: str = "text", max_repeats: int =
     return docs.withColumn(text_col, _clean(F.col(text_col), max_repeats, True))
 
 
+def drop_shared_lines(docs: DataFrame, key_col: str = "path", max_documents: int = 2, cells: int = SKETCH_CELLS) -> DataFrame:
+    """Remove lines that stand in more than ``max_documents`` documents: ``key_col, text, dropped``.
+
+    Headers and notices recur across documents, often once in each.  Lines are split and
+    trimmed as in :func:`drop_repeated_lines` and compared exactly.  Documents with the same lines in the
+    same order are copies and count as one, so a text filed several times stays.
+    ``dropped`` counts the removed lines, every copy; a document may lose them all.
+    NULL text stays NULL.  ``key_col`` names each row.
+
+    A sketch first counts lines by a hash in a bounded number of cells, which is
+    summed before the shuffle.  Only lines of a cell with enough documents can
+    recur, and only those are then counted exactly.
+    """
+    lined = docs.select(F.col(key_col).alias("_key"), "text", trimmed_lines("text").alias("_lines"))
+    content = F.sha2(F.array_join("_lines", "\n"), 256)
+    # One row for each distinct content; a line counts once in it.
+    contents = lined.filter(F.size("_lines") > 0).groupBy(content.alias("_c")).agg(F.any_value("_lines").alias("_lines"))
+    lines = contents.select(F.explode(F.array_distinct("_lines")).alias("line")).withColumn("_cell", F.pmod(F.xxhash64("line"), F.lit(cells)))
+    often = F.count(F.lit(1)) > max_documents
+    crowded = lines.groupBy("_cell").agg(often.alias("_often")).filter("_often").select("_cell")
+    shared = lines.join(crowded, "_cell", "left_semi").groupBy("line").agg(often.alias("_often")).filter("_often")
+    each = lined.select("_key", F.posexplode("_lines").alias("_at", "line")).join(shared, "line", "left")
+    kept = F.collect_list(F.when(F.col("_often").isNull(), F.struct("_at", "line")))
+    left = each.groupBy("_key").agg(F.array_join(F.transform(F.array_sort(kept), lambda x: x["line"]), "\n").alias("_kept"),
+                                    F.count("_often").alias("dropped"))
+    return lined.join(left, "_key", "left").select(
+        F.col("_key").alias(key_col), F.when(F.col("text").isNotNull(), F.coalesce("_kept", F.lit(""))).alias("text"),
+        F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped"))
+
+
 __all__ = [
-    "BOILERPLATE_PATTERNS", "latest_extraction_per_path", "drop_repeated_lines",
+    "drop_shared_lines", "BOILERPLATE_PATTERNS", "latest_extraction_per_path", "drop_repeated_lines",
     "drop_boilerplate_lines", "clean_documents",
 ]

@@ -1,10 +1,8 @@
 """Index maintenance jobs: append, upsert, re-embed, bulk import and export, resumable builds.
 
 Every write goes through Spark's file commit protocol, so a failed attempt
-never leaves visible partial output.  Rewrites that read the index they
-replace first materialise the new content with ``checkpoint()`` in the
-session's shared checkpoint folder, which cuts the lineage to the files being
-replaced.
+never leaves visible partial output.  Replaced rows stay in their own files,
+so a job can read the index that it replaces.
 """
 
 from __future__ import annotations
@@ -24,10 +22,10 @@ from passage_engine.sources.index_store import (
     INDEX_COLUMNS,
     INDEX_SCHEMA,
     check_compatible,
-    data_path,
     path_exists,
     read_index_rows,
     read_meta,
+    replace_shards,
     write_index,
 )
 from passage_engine.sources.records import bad_records, good_records, parse_record_lines, write_records
@@ -89,8 +87,8 @@ def upsert_documents(extractions: DataFrame, index_path: str,
     """Replace every stored row of each re-extracted document with its new chunks.
 
     Only the shards holding an affected document (where its old rows are, or
-    where its new rows go) are rewritten, with dynamic partition overwrite;
-    the other shard folders are not touched.  A document whose new text gives
+    where its new rows go) are written again, all at once for readers: they find the whole
+    old index until the whole new one is ready, wherever a run stops.  A document whose new text gives
     no chunks loses all its rows.  Running twice equals running once.  An id
     that two paths share is rejected, as in a build: its stored rows stay.
     """
@@ -105,7 +103,8 @@ def upsert_documents(extractions: DataFrame, index_path: str,
     changed = current.select("doc_id").distinct()
     docs = current.filter(F.col("_usable")).select("doc_id", "path", "text")
     p_idx = replace(p, shards=meta.shards)
-    new_rows = index_rows_from_documents(docs, p_idx)
+    checkpoint_root(spark)
+    new_rows = index_rows_from_documents(docs, p_idx).checkpoint()
     old = read_index_rows(spark, index_path)
 
     old_ids = old.select("doc_id").distinct().join(changed, "doc_id", "left_semi")
@@ -122,8 +121,7 @@ def upsert_documents(extractions: DataFrame, index_path: str,
     shard_list = sorted(r["shard"] for r in touched.collect())
     if shard_list:
         kept = old.join(F.broadcast(touched), "shard", "left_semi").join(changed, "doc_id", "left_anti")
-        staged = kept.select(*INDEX_COLUMNS).unionByName(new_rows.select(*INDEX_COLUMNS)).checkpoint()
-        _overwrite_shards(staged, index_path, shard_list)
+        replace_shards(kept.select(*INDEX_COLUMNS).unionByName(new_rows.select(*INDEX_COLUMNS)), index_path, shard_list)
     report = UpsertReport(int(counts["replaced"]), int(counts["added"]), int(counts["emptied"]), shard_list)
     return read_index_rows(spark, index_path), report
 
@@ -137,27 +135,6 @@ def latest_current_documents(extractions: DataFrame) -> DataFrame:
     return cur.withColumn("_usable", F.coalesce(F.length(jvm_trim("text")) > 0, F.lit(False)))
 
 
-def _overwrite_shards(staged: DataFrame, index_path: str, shards: list[int]) -> None:
-    """Replace exactly the listed shard folders with the staged rows.
-
-    Dynamic partition overwrite replaces only the shards present in the
-    staged rows and leaves every other folder alone.  It cannot empty a
-    shard, so when a listed shard ends with no rows a new version of the whole
-    index is written instead, from the staged rows plus the untouched shards.
-    """
-    spark = staged.sparkSession
-    present = {r["shard"] for r in staged.select("shard").distinct().collect()}
-    meta = read_meta(spark, index_path)
-    if set(shards) - present:
-        untouched = read_index_rows(spark, index_path).filter(~F.col("shard").isin(shards))
-        write_index(untouched.select(*INDEX_COLUMNS).unionByName(staged), index_path, meta.metric, meta.model,
-                    meta.shards, "overwrite", meta.dimension)
-        return
-    (staged.sortWithinPartitions("shard", "doc_id", "chunk_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("shard").parquet(data_path(index_path, meta)))
-
-
 def reembed_index(index_path: str, spark: SparkSession, embedder=None, metric: str | None = None,
                   out_path: str | None = None) -> DataFrame:
     """Re-embed every stored chunk text with the current embedder and scale for cosine.

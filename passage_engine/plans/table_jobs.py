@@ -238,6 +238,11 @@ def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.drop_repeated_lines(_texts(spark, tables_dir))
 
 
+def without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current texts without the lines that more than two different documents hold."""
+    return documents.drop_shared_lines(current_extractions(spark, tables_dir))
+
+
 def without_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.drop_boilerplate_lines(_texts(spark, tables_dir))
 

@@ -17,6 +17,11 @@ rows and the old meta in use, and so does one still running.  The folder of the
 earlier version is kept for readers that have it open.  Append adds files under
 the existing shard folders after checking that the new rows' metric and
 dimension equal the stored meta.
+
+Single shards are replaced in the same way: their new rows go to a folder of
+their own, and the meta record then says which shards to read from which folder.
+Readers find all of the old rows or all of the new ones, and no other shard is
+written again.
 """
 
 from __future__ import annotations
@@ -24,9 +29,11 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from passage_engine.functions.vectors import check_metric
@@ -37,6 +44,24 @@ INDEX_COLUMNS = ["doc_id", "chunk_id", "text", "vec", "shard"]
 FORMAT_VERSION = 1
 
 
+class Part(NamedTuple):
+    """A data folder and which of its shards count: the ones in ``only``, or all but those in ``without``."""
+
+    folder: str
+    only: list[int] | None = None
+    without: list[int] = []
+
+    def less(self, shards: set[int]) -> Part | None:
+        """What is left of the part when some shards have moved elsewhere."""
+        if self.only is None:
+            return Part(self.folder, None, sorted({*self.without, *shards}))
+        left = sorted(set(self.only) - shards)
+        return Part(self.folder, left) if left else None
+
+    def holds(self, shard: Column) -> Column:
+        return shard.isin(self.only) if self.only is not None else ~shard.isin(self.without)
+
+
 @dataclass(frozen=True)
 class IndexMeta:
     metric: str
@@ -47,10 +72,15 @@ class IndexMeta:
     version: int = FORMAT_VERSION
     data: str = "data"
     commit: int = 0
+    parts: str | None = None
+
+    def folders(self) -> list[Part]:
+        """The folders to read; an index written at once has one."""
+        return [Part(*p) for p in json.loads(self.parts)] if self.parts else [Part(self.data)]
 
 
 META_SCHEMA = ("metric string, dimension int, model string, shards int, schema string, version int, "
-               "data string, commit int")
+               "data string, commit int, parts string")
 
 
 class IndexMismatch(ValueError):
@@ -88,7 +118,7 @@ def read_meta(spark: SparkSession, index_path: str) -> IndexMeta | None:
     if r is None:
         return None
     return IndexMeta(r.metric, r.dimension, r.model, r.shards, r.schema or INDEX_SCHEMA, r.version or FORMAT_VERSION,
-                     r.data or "data", r.commit or 0)
+                     r.data or "data", r.commit or 0, r.parts)
 
 
 def write_meta(spark: SparkSession, index_path: str, meta: IndexMeta) -> None:
@@ -155,7 +185,11 @@ def write_index(records: DataFrame, index_path: str, metric: str = "cosine", mod
     if mode == "overwrite" or existing is None:
         meta = IndexMeta(metric, dim if dim is not None else (existing.dimension if existing else 0), model, shards,
                          schema_json, data=f"data-{uuid.uuid4().hex}", commit=existing.commit + 1 if existing else 1)
-    before = read_index_rows(spark, index_path).count() if meta is existing else 0
+    elif existing.parts:
+        # Shards lie in several folders: the new rows get one more, which counts from the new record on.
+        folder = f"data-{uuid.uuid4().hex}"
+        meta = replace(existing, data=folder, commit=existing.commit + 1, parts=json.dumps([*existing.folders(), Part(folder)]))
+    before = read_index_rows(spark, index_path).count() if mode == "append" and existing else 0
 
     obs = Observation("index_write")
     rows = records.select(*INDEX_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -172,6 +206,20 @@ def write_index(records: DataFrame, index_path: str, metric: str = "cosine", mod
     return WriteReport(written, total, per_shard)
 
 
+def replace_shards(rows: DataFrame, index_path: str, shards: list[int]) -> None:
+    """Put new rows in place of everything that the given shards hold; other shards are not written.
+
+    A shard without new rows is empty afterwards.  Until all rows are written and the meta
+    record that names them appears, readers find the old rows; what a run that stopped has left is never read.
+    """
+    spark = rows.sparkSession
+    meta, folder = read_meta(spark, index_path), f"data-{uuid.uuid4().hex}"
+    (rows.select(*INDEX_COLUMNS).sortWithinPartitions("shard", "doc_id", "chunk_id")
+     .write.partitionBy("shard").parquet(os.path.join(index_path, folder)))
+    kept = [p for p in (part.less(set(shards)) for part in meta.folders()) if p]
+    write_meta(spark, index_path, replace(meta, commit=meta.commit + 1, parts=json.dumps([*kept, Part(folder, sorted(shards))])))
+
+
 def store_rows(rows: DataFrame, index_path: str, meta: IndexMeta) -> None:
     """Take over an index built elsewhere: its rows and its meta exactly as they are, whatever they say."""
     rows.select(*INDEX_COLUMNS).write.mode("append").partitionBy("shard").parquet(data_path(index_path, meta))
@@ -194,15 +242,18 @@ def read_index_rows(spark: SparkSession, index_path: str, skip_corrupt: bool = F
     """
     meta = read_meta(spark, index_path)
     schema = _schema_of(meta)
-    dp = data_path(index_path, meta)
-    if not path_exists(spark, dp):
-        if meta is None:
-            raise FileNotFoundError(f"no index at {index_path}")
-        return spark.createDataFrame([], schema)
+    if meta is None and not path_exists(spark, data_path(index_path, None)):
+        raise FileNotFoundError(f"no index at {index_path}")
     reader = spark.read.schema(schema)
     if skip_corrupt:
         reader = reader.option("ignoreCorruptFiles", "true")
-    return reader.parquet(dp).select(*INDEX_COLUMNS)
+    found = []
+    for part in meta.folders() if meta else [Part("data")]:
+        folder = os.path.join(index_path, part.folder)
+        if path_exists(spark, folder):
+            rows = reader.parquet(folder).select(*INDEX_COLUMNS)
+            found.append(rows.filter(part.holds(F.col("shard"))) if part.only or part.without else rows)
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
 
 
 def stored_files(spark: SparkSession, index_path: str) -> DataFrame:
@@ -223,8 +274,11 @@ def stored_files(spark: SparkSession, index_path: str) -> DataFrame:
                 good.append(path)
             yield pa.RecordBatch.from_arrays([pa.array(good, pa.string())], ["path"])
 
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-             .option("ignoreCorruptFiles", "true").load(data_path(index_path, read_meta(spark, index_path))))
+    reader = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+              .option("ignoreCorruptFiles", "true"))
+    shard = F.regexp_extract("path", "/shard=([0-9]+)/", 1).try_cast("int")
+    files = reduce(DataFrame.unionByName, (reader.load(os.path.join(index_path, p.folder)).filter(F.coalesce(p.holds(shard), F.lit(True)))
+                                           for p in read_meta(spark, index_path).folders()))
     good = files.select("path", "content").mapInArrow(whole, "path string").withColumn("_good", F.lit(True))
     return files.select("path").join(good, "path", "left").select("path", F.col("_good").isNotNull().alias("readable"))
 

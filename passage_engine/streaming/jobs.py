@@ -112,6 +112,8 @@ def stream_index_records(lines: DataFrame, index_path: str, quarantine_path: str
     if stored is None:
         stored = meta or IndexMeta("cosine", 64, "unknown", 8)
         write_meta(spark, index_path, stored)
+    if stored.parts:
+        raise ValueError(f"shards of the index at {index_path} were replaced since; overwrite it before streaming into it again")
     parsed = parse_record_lines(lines)
     good = parsed.filter(F.col("reason").isNull()).select(*INDEX_COLUMNS)
     bad = parsed.filter(F.col("reason").isNotNull()).select("line_no", "shard", "reason")

@@ -1,12 +1,15 @@
 """Build, reload, search, append, overwrite, upsert and resume on a stored index."""
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from passage_engine.plans.build import ChunkParams, build_index_from_documents, build_index_from_texts
 from passage_engine.plans.maintain import BuildStopped, append_documents, build_index_resumable, upsert_documents
 from passage_engine.plans.search import search_index
-from passage_engine.sources.index_store import IndexMismatch, read_index
+from passage_engine.sources.index_store import INDEX_SCHEMA, IndexMismatch, read_index, read_index_rows, replace_shards, write_index
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma".split()
 
@@ -135,8 +138,6 @@ def test_upsert_rejects_an_id_of_two_paths(spark, scratch):
 
 
 def test_unreadable_files_are_skipped_only_when_asked_and_named(spark, scratch):
-    import glob
-
     path = scratch + "/idx"
     build_index_from_documents(_docs(spark), path, ChunkParams(shards=4))
     broken = sorted(glob.glob(f"{path}/data*/shard=*/*.parquet"))[0]
@@ -147,3 +148,24 @@ def test_unreadable_files_are_skipped_only_when_asked_and_named(spark, scratch):
     index = read_index(spark, path, skip_corrupt=True)
     assert 0 < len(index.rows.collect())
     assert [r.path.rpartition("/")[2] for r in index.skipped.collect()] == [broken.rpartition("/")[2]]
+
+
+def test_shards_are_replaced_together_and_appends_still_count(spark, scratch):
+    """Made-up rows: shard 1 gets new ones, shard 2 is emptied, shard 0 stays in its files."""
+    def table(*rows):
+        return spark.createDataFrame([(d, 0, t, [1.0, 2.0], s) for d, t, s in rows], INDEX_SCHEMA)
+
+    def found():
+        return sorted((r.doc_id, r.text, r.shard) for r in read_index_rows(spark, path).collect())
+
+    path = os.path.join(scratch, "replaced")
+    write_index(table(("a", "old", 0), ("b", "old", 1), ("c", "old", 2)), path, shards=3)
+    kept = {f: os.stat(f).st_mtime for f in glob.glob(f"{path}/data*/shard=0/*.parquet")}
+    replace_shards(table(("b", "new", 1), ("d", "new", 1)), path, [1, 2])
+    assert found() == [("a", "old", 0), ("b", "new", 1), ("d", "new", 1)]
+    write_index(table(("e", "added", 2), ("f", "added", 0)), path, shards=3, mode="append")
+    assert found() == [("a", "old", 0), ("b", "new", 1), ("d", "new", 1), ("e", "added", 2), ("f", "added", 0)]
+    replace_shards(table(("a", "third", 0)), path, [0, 1])
+    assert found() == [("a", "third", 0), ("e", "added", 2)]
+    assert kept and kept == {f: os.stat(f).st_mtime for f in kept}
+    assert read_index(spark, path, skip_corrupt=True).skipped.count() == 0
