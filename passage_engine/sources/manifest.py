@@ -8,8 +8,6 @@ repeated paths are kept, each as its own row with its line number.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +66,7 @@ def scan_directory(listing: DataFrame, folder: str, limit: int | None = None) ->
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """List files in a folder as ``path, size_bytes, modified_at`` without reading content.
 
-    Spark names files by full URIs.  The paths returned begin with ``folder`` as it
+    Spark names files with their file system.  The paths returned begin with ``folder`` as it
     was given, so that they can be compared with a manifest or scanned.
     """
     files = (spark.read.format("binaryFile")
@@ -77,9 +75,6 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     given = folder.rstrip("/")
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(given or "/")
-    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString().rstrip("/")
-    # A URI has its own spelling of blanks and the like; file paths have them as they are.
-    name = F.expr("try_url_decode(replace(path, '+', '%2B'))")
-    plain = unquote(full)
-    return files.select(F.concat(F.lit(given), F.substring(name, len(plain) + 1, 1 << 30)).alias("path"), F.col("length").alias("size_bytes"),
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+    return files.select(F.concat(F.lit(given), F.substring("path", len(full) + 1, 1 << 30)).alias("path"), F.col("length").alias("size_bytes"),
                         F.col("modificationTime").alias("modified_at"))

@@ -22,6 +22,15 @@ def test_record_reasons(spark):
     assert got == {0: None, 1: "empty vec", 2: "missing field", 3: "malformed", 4: None}
 
 
+def test_only_one_well_typed_object_is_a_record(spark):
+    """Made-up lines: text after the object, several objects, single quotes, and other types where text belongs."""
+    good = '{"doc_id":"a","chunk_id":0,"text":"x, }] y","vec":[1],"more":{"b":[2]}}'
+    lines = [good, " " + good + " \t", good + " trailing", good + good, good + "," + good, good + "]", f"[{good}]", good.replace('"', "'"),
+             good.replace('"a"', "5"), good.replace('"x, }] y"', '{"x":1}'), good.replace('"x, }] y"', "true"), good.replace('"a"', "null"), "", "5"]
+    got = [r.reason for r in parse_record_lines(_lines(spark, lines)).orderBy("line_no").collect()]
+    assert got == [None, None] + ["malformed"] * 9 + ["missing field"] + ["malformed"] * 2
+
+
 def test_round_trip_escapes(spark, scratch):
     text = 'quote " backslash \\ control \u0001 end'
     rows = spark.createDataFrame([("a.pdf", 0, text, [0.1, 1e-30, 3.4028235e38])],

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from passage_engine.sources.manifest import scan_directory
+from passage_engine.sources.manifest import list_files, scan_directory
 
 
 def _brute(rows, folder):
@@ -31,3 +31,13 @@ def test_scan_odd_names_and_limit(spark):
     got = [r.path for r in scan_directory(files, "/c/x").collect()]
     assert got == ["/c/x/.pdf", "/c/x/a.pdf", "/c/x/a.pdf", "/c/x/b.PDF"]
     assert [r.path for r in scan_directory(files, "/c/x/", limit=2).collect()] == ["/c/x/.pdf", "/c/x/a.pdf"]
+
+
+def test_pdfs_of_a_real_folder_are_found(spark, tmp_path):
+    folder = tmp_path / "made up+ü"
+    (folder / "sub").mkdir(parents=True)
+    for name in ("b 1%20.PDF", "a+b.pdf", "notes.txt", "sub/c.pdf"):
+        (folder / name).write_bytes(b"made up")
+    for given in (str(folder), str(folder) + "/"):
+        got = scan_directory(list_files(spark, given), given).collect()
+        assert [(r.path, r.size_bytes) for r in got] == [(f"{folder}/a+b.pdf", 7), (f"{folder}/b 1%20.PDF", 7)]
