@@ -1,7 +1,8 @@
 """From raw documents to clean, deduplicated, tokenised training text.
 
 Each stage takes what the one before it kept.  All but the last return the
-columns of `documents`; a stage that cuts text updates n_chars with it.
+columns of `documents`; a stage that cuts text updates n_chars with it.  Null and
+blank texts pass all stages that drop documents, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from passage_engine.session import read_table, work_location
 
 
 def _with_texts(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """docs with the new texts of changed (doc_id, new_text); a document of which only blanks are left goes."""
-    joined = docs.join(changed, "doc_id", "left").where(r"new_text is null or new_text rlike '[^\\x20\\x09-\\x0D]'")
+    """docs with the new texts of changed (doc_id, new_text); a document of which only blanks are left goes.
+
+    A row given several times was changed as often, and stays as many rows as it was.
+    """
+    joined = docs.join(changed.dropDuplicates(["doc_id"]), "doc_id", "left").where(r"new_text is null or new_text rlike '[^\\x20\\x09-\\x0D]'")
     new = {"text": F.coalesce("new_text", "text"),
            "n_chars": F.when(F.col("new_text").isNotNull(), F.length("new_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
     return joined.select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns))
