@@ -23,10 +23,11 @@ def _with_texts(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
     A row given several times was changed as often, and stays as many rows as it was.
     """
-    joined = docs.join(changed.dropDuplicates(["doc_id"]), "doc_id", "left").where(r"new_text is null or new_text rlike '[^\\x20\\x09-\\x0D]'")
-    new = {"text": F.coalesce("new_text", "text"),
-           "n_chars": F.when(F.col("new_text").isNotNull(), F.length("new_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
-    return joined.select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns))
+    given = docs.select("doc_id", F.struct(*docs.columns).alias("given"))  # so that no column of theirs can clash
+    joined = given.join(changed.dropDuplicates(["doc_id"]), "doc_id", "left").where(r"new_text is null or new_text rlike '[^\\x20\\x09-\\x0D]'")
+    new = {"text": F.coalesce("new_text", "given.text"),
+           "n_chars": F.when(F.col("new_text").isNotNull(), F.length("new_text")).otherwise(F.col("given.n_chars")).cast(docs.schema["n_chars"].dataType)}
+    return joined.select(*(new.get(c, F.col("given")[c]).alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
