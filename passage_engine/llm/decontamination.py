@@ -189,7 +189,7 @@ def _search(wanted):
                     ends[t].append(int(found.ends[b] - at[t]))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(row, n), pa.array(np.diff(found.first)), pa.array(total[found.first[1:]] - total[found.first[:-1]]),
-                    pa.array([sorted(want.names[i] for i in items.get(t, ())) for t in range(n)], pa.list_(pa.string())),
+                    pa.array([sorted({want.names[i] for i in items.get(t, ())}) for t in range(n)], pa.list_(pa.string())),
                     pa.array(begins, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))], schema=schema)
 
     return run
@@ -202,7 +202,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     of `window` words occurs in the text; begins and ends bound the hit words
     as byte offsets, neighbouring hits merged.  Letters A-Z count as a-z.  A
     null text has no words.  docs needs doc_id (long, unique) and text; items
-    needs item_id and text.  Test sets above item_bytes are searched for in
+    needs item_id and text; an id on several rows is named once.  Test sets above item_bytes are searched for in
     several passes, so what is broadcast stays bounded.
     """
     docs, sc = documents(docs), docs.sparkSession.sparkContext

@@ -457,9 +457,10 @@ def approx_search(spark: SparkSession, tables_dir: str, probes: int = codes.PROB
 def approx_recall(spark: SparkSession, tables_dir: str, probes: int = codes.PROBES, k: int = 10) -> DataFrame:
     """Recall at ``k`` of approximate search against exact search, per query, for the logged queries."""
     queries = _cosine_queries(spark, tables_dir).withColumn("k", F.lit(k))
-    approx = codes.search_codes(queries, *_coded_index(spark, tables_dir), probes)
+    path, book = _coded_index(spark, tables_dir)
+    approx = codes.search_codes(queries, path, book, probes)
     exact = search.rank_within(top_candidates(queries, spread(_t(spark, tables_dir, "index_rows")), "cosine"), ["query_id"], F.col("k"), k)
-    return search_jobs.recall_table(exact, approx, k, probes, IVF_CELLS)
+    return search_jobs.recall_table(exact, approx, k, probes, len(book.cells))
 
 
 # --- vocabulary and token statistics ------------------------------------------------
