@@ -199,7 +199,7 @@ def _stored_blocks(folder: str, dim: int, extra: int, probe_lists):
 
 
 def _scorer(blocks, gather: bool, dim: int, carry: list[str], key: str, key_type: pa.DataType, metric: str, k_col: str,
-            extra: int, cell_col: str | None, every_pair: bool, group_col: str | None):
+            extra: int, cell_col: str | None, every_pair: bool, group_col: str | None, margin: float):
     def groups(b: pa.RecordBatch, rows: np.ndarray, by_cell):
         """(row positions, query positions) to score: all pairs, or per cell its probing queries."""
         if cell_col is None and group_col is None:
@@ -233,7 +233,7 @@ def _scorer(blocks, gather: bool, dim: int, carry: list[str], key: str, key_type
                     # A matrix product screens the rows; the exact, in-order
                     # score is then computed for the candidates only.
                     screen = _fast_scores(v, qv[qsel], metric)
-                    r_idx, j_idx = np.nonzero(_keep(screen, kk[qsel], SCREEN_MARGIN))
+                    r_idx, j_idx = np.nonzero(_keep(screen, kk[qsel], SCREEN_MARGIN + margin))
                     exact = _pair_scores(v[r_idx], qv[qsel][j_idx], qnv[qsel][j_idx], metric)
                     ok = np.isfinite(exact)
                     r_idx, j_idx, exact = r_idx[ok], j_idx[ok], exact[ok]
@@ -258,7 +258,7 @@ def _scorer(blocks, gather: bool, dim: int, carry: list[str], key: str, key_type
 def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine", query_key: str = "query_id",
                    k_col: str = "k", carry: list[str] | None = None, extra: int = 0,
                    max_broadcast_bytes: int = MAX_BROADCAST_BYTES, cell_col: str | None = None,
-                   probe_lists=None, every_pair: bool = False, group_col: str | None = None) -> DataFrame:
+                   probe_lists=None, every_pair: bool = False, group_col: str | None = None, margin: float = 0.0) -> DataFrame:
     """Candidate pairs containing every query's exact top k (by score, ties kept).
 
     ``queries`` has ``query_key``, ``qvec`` and an integer ``k_col``; ``index``
@@ -276,6 +276,9 @@ def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine",
     With ``group_col`` (an int column of ``carry``) the best rows are kept for each
     query and value of that column.
 
+    With ``margin`` rows that score less than the k-th best by no more than that are
+    kept as well, for rankings by rounded scores.
+
     With ``every_pair`` every pair with a defined score is returned (a
     similarity join), not only each batch's best.
     """
@@ -304,7 +307,7 @@ def top_candidates(queries: DataFrame, index: DataFrame, metric: str = "cosine",
             of_dim.write.option("maxRecordsPerFile", per_block).parquet(folder)
             blocks = _stored_blocks(folder, dim, extra, probe_lists)
         part = idx.mapInArrow(_scorer(blocks, n > per_block, dim, carry, query_key, key_type, metric, k_col, extra, cell_col,
-                                      every_pair, group_col), schema)
+                                      every_pair, group_col, margin), schema)
         out = part if out is None else out.unionByName(part)
     return spark.createDataFrame([], schema) if out is None else out
 

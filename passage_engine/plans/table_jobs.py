@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from passage_engine.operators import audit, chunking, codes, documents, embedding, ivf, keywords, postings, records, search, stats
 from passage_engine.operators.topk import top_candidates
-from passage_engine.plans import build, maintain, repair
+from passage_engine.plans import build, maintain, repair, retrieval
 from passage_engine.plans import search as search_jobs
 from passage_engine.session import checkpoint_root, read_table, spread, spread_rows, work_location
 from passage_engine.sources import files, index_store, manifest
@@ -360,6 +360,23 @@ def phrase_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return postings.search_postings(spark, path, query_requests(spark, tables_dir).filter("valid"), phrases=True)
 
 
+def hybrid_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged queries against the repaired index, by vectors and keywords together."""
+    return retrieval.hybrid_search(spread(repaired_index(spark, tables_dir)), query_requests(spark, tables_dir).filter("valid"))
+
+
+def query_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of the extracted texts to answer each logged query from."""
+    docs, _ = build.documents_from_extractions(_t(spark, tables_dir, "extracted_texts"))
+    return retrieval.retrieve_contexts(build_from_texts(spark, tables_dir), docs, query_requests(spark, tables_dir).filter("valid"))
+
+
+def retrieval_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often vector, keyword and hybrid search find the document that a question was cut from."""
+    docs, _ = build.documents_from_extractions(_t(spark, tables_dir, "extracted_texts"))
+    return retrieval.evaluate_retrieval(build_from_texts(spark, tables_dir), docs)
+
+
 def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _t(spark, tables_dir, "documents").select("doc_id", "text")
     return search_jobs.search_documents(docs, _t(spark, tables_dir, "benchmark"), k=5)

@@ -39,10 +39,12 @@ JOBS = {
     "eval_analogy": j.word_analogies,
     "eval_similarity": j.word_similarity,
     "eval_similarity_summary": j.word_similarity_summary,
+    "evaluate_retrieval": j.retrieval_quality,
     "export_index_records": j.export_records,
     "fetch_hits": j.hits_with_text,
     "filter_chunks": j.kept_chunks,
     "format_hits": j.printed_hits,
+    "hybrid_search": j.hybrid_hits,
     "index_integrity_report": j.index_integrity,
     "index_stats": j.stored_index_stats,
     "keyword_search": j.keyword_hits,
@@ -58,6 +60,7 @@ JOBS = {
     "reduce_records_to_index": j.reduce_records,
     "reembed_index_chunks": j.reembed_chunks,
     "repair_index": j.repaired_index,
+    "retrieve_contexts": j.query_contexts,
     "scan_directory": j.scan_pdf_folder,
     "search_benchmark_passages": j.search_benchmark,
     "search_index": j.search_logged_queries,
