@@ -20,14 +20,16 @@ from passage_engine.llm.steps import documents, some_rows
 from passage_engine.session import read_table
 
 #: Degrees of toxicity, the highest first; the last is the verdict.  Labels tell only toxic from clean, so the
-#: higher degrees are the toxic texts with more toxic wording than these shares of all labelled toxic texts.
+#: higher degrees are the toxic texts with a larger share of toxic wording than these parts of all labelled toxic texts.
 CATEGORIES = ("severe", "strong", "toxic")
 _ABOVE = (2 / 3, 1 / 3)
 
 #: Labelled rows of either kind that the chain is fitted on at most, and the text features it uses.
 TRAINING_ROWS = 3_000
 FEATURES = 1_500
+#: The verdict counts a feature up to so many times; degrees go by its share, in occurrences for so many words.
 ENOUGH = 5
+WORDS = 100
 FOLDS = 5
 THRESHOLD = 0.5
 #: Lengths in bytes of the word beginnings that count as features; whole words do too.
@@ -53,19 +55,22 @@ def _found(data: np.ndarray, at: np.ndarray) -> list[tuple[np.ndarray, np.ndarra
     return out
 
 
-def _present(data: np.ndarray, at: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of text and known feature, and how often the text has it, up to ENOUGH times."""
+def _present(data: np.ndarray, at: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of text and known feature, how often the text has it, up to ENOUGH times, and how often in WORDS words."""
     slots = np.zeros(1 << 16, bool)
     slots[(known >> np.uint64(48)).astype(np.int64)] = True
     texts, columns = [], []
-    for owner, hashes in _found(data, at):
+    found = _found(data, at)
+    words = np.bincount(found[0][0], minlength=len(at) - 1)
+    for owner, hashes in found:
         maybe = np.flatnonzero(slots[(hashes >> np.uint64(48)).astype(np.int64)])
         column = np.searchsorted(known, hashes[maybe])
         hit = known[np.minimum(column, len(known) - 1)] == hashes[maybe]
         texts.append(owner[maybe][hit])
         columns.append(column[hit])
     pairs, count = np.unique(np.concatenate(texts) * len(known) + np.concatenate(columns), return_counts=True)
-    return pairs // len(known), pairs % len(known), np.minimum(count, ENOUGH)
+    text = pairs // len(known)
+    return text, pairs % len(known), np.minimum(count, ENOUGH), WORDS * count / words[text]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 300) -> np.ndarray:
@@ -85,7 +90,7 @@ def _probability(score: np.ndarray) -> np.ndarray:
 
 
 def degrees(wording: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """0/1 labels, one column for each category, from the amount of toxic wording in each text."""
+    """0/1 labels, one column for each category, from the share of toxic wording in each text."""
     return np.stack([toxic & (wording > bound) for bound in np.quantile(wording[toxic], _ABOVE)] + [toxic], axis=1)
 
 
@@ -111,15 +116,18 @@ def fit(texts: pa.Array, toxic: np.ndarray, most_features: int = FEATURES) -> Ch
         return Chain(known[:0], [])
     x = np.zeros((len(texts), len(known) + len(CATEGORIES)), np.float32)
     x[:, len(known)] = 1
+    counts = np.zeros((len(texts), len(known)), np.float32)
     for row, data, at in w.slices(texts):
-        text, column, count = _present(data, at, known)
-        x[row + text, column] = count
+        text, column, count, share = _present(data, at, known)
+        counts[row + text, column], x[row + text, column] = count, share
     labels = degrees(x[:, :len(known)] @ np.array([gap[h] > 0 for h in known.tolist()], np.float32), toxic)
-    fold, weights = np.arange(len(texts)) % FOLDS, []
-    for k in range(labels.shape[1]):
+    fold, weights, last = np.arange(len(texts)) % FOLDS, [], labels.shape[1] - 1
+    for k in range(last + 1):
+        if k == last:
+            x[:, :len(known)] = counts
         y, seen = labels[:, k].astype(np.float32), x[:, :len(known) + 1 + k]
         weights.append(_logistic(seen, y))
-        if k + 1 < labels.shape[1]:
+        if k < last:
             for part in range(FOLDS):
                 x[fold == part, len(known) + 1 + k] = _probability(seen[fold == part] @ _logistic(seen[fold != part], y[fold != part]))
     return Chain(known, weights)
@@ -127,11 +135,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, most_features: int = FEATURES) -> Ch
 
 def predict(chain: Chain, data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The probability of each category for each text."""
-    n, f = len(at) - 1, len(chain.known)
+    n, f, last = len(at) - 1, len(chain.known), len(chain.weights) - 1
     out = np.zeros((n, len(chain.weights)))
-    text, column, count = _present(data, at, chain.known)
+    text, column, count, share = _present(data, at, chain.known)
     for k, weight in enumerate(chain.weights):
-        out[:, k] = _probability(np.bincount(text, weight[column] * count, n) + weight[f] + out[:, :k] @ weight[f + 1:])
+        out[:, k] = _probability(np.bincount(text, weight[column] * (count if k == last else share), n) + weight[f] + out[:, :k] @ weight[f + 1:])
     return out
 
 

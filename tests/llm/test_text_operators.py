@@ -5,11 +5,14 @@ import hashlib
 import random
 import re
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from passage_engine.llm import (byte_pairs, byte_repeats, components, decontamination, language, near_duplicates,
                                 quality, repeats, token_counts, toxicity, warc)
+from passage_engine.llm import words as words_of
 
 SPACE = r"[\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, bucket int, bits string, part string, n long"
@@ -233,6 +236,15 @@ def test_toxicity_is_known_on_unseen_text(spark, data_dir):
     assert not toxicity.classify_toxicity(docs, labels.limit(0)).where("toxic").count()
 
 
+def test_a_doubled_text_keeps_its_degree_of_toxicity(data_dir):
+    rows = duckdb.sql(f"""select text, toxic from '{data_dir}/sf0.1/documents.parquet' join '{data_dir}/sf0.1/labels.parquet' using (doc_id)
+                          where text is not null order by doc_id""").fetchall()
+    texts, toxic = [r[0] for r in rows], np.array([r[1] for r in rows])
+    chain = toxicity.fit(pa.array(texts), toxic)
+    once, twice = (toxicity.predict(chain, *words_of.text_bytes(pa.array([" ".join([t] * n) for t in texts[:400]]))) for n in (1, 2))
+    assert np.allclose(once[:, :-1], twice[:, :-1]) and (once[:, 0] > 0.5).any() and (once[:, 0] < 0.5).any()
+
+
 def test_every_degree_of_toxicity_is_found_in_every_language(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     unseen = docs.join(labels.where("doc_id % 3 = 0 and toxic = 1"), "doc_id").select("doc_id", "text", "lang")
