@@ -25,8 +25,8 @@ from passage_engine.session import read_table
 WINDOW = 10
 #: Every so many text positions one is kept for locating.
 SAMPLE = 8
-#: Bytes of test items that are searched for in one pass.
-ITEM_BYTES = 32 << 20
+#: Bytes of test items that are searched for in one pass.  Their phrases take about ten times as much in every task.
+ITEM_BYTES = 8 << 20
 _SHARD = 8 << 20
 
 
@@ -38,7 +38,7 @@ class Phrases(NamedTuple):
     lengths: np.ndarray
     first: np.ndarray
     items: np.ndarray
-    names: list[str]
+    names: list[str | None]
 
 
 def phrases(items: pa.Table, window: int) -> Phrases:
@@ -47,17 +47,23 @@ def phrases(items: pa.Table, window: int) -> Phrases:
     data = w.LOWER[data]
     found = w.find_words(data, at, w.ALPHANUMERIC)
     vocabulary, number = np.unique(w.word_hashes(data, found), return_inverse=True)
-    rows: dict[tuple, set] = {}
-    for item, (a, b) in enumerate(zip(found.first[:-1], found.first[1:])):
-        words = tuple((number[a:b] + 1).tolist())
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            rows.setdefault(words[i:i + window], set()).add(item)
-    symbols = np.zeros((len(rows), window), np.int64)
-    for i, words in enumerate(rows):
-        symbols[i, :len(words)] = words
-    owners = [sorted(x) for x in rows.values()]
-    return Phrases(vocabulary, symbols, (symbols > 0).sum(axis=1), np.cumsum([0, *map(len, owners)]),
-                   np.array([i for x in owners for i in x], np.int64), [str(x) for x in items.column("item_id").to_pylist()])
+    size = np.diff(found.first)
+    count = np.where(size > 0, np.maximum(1, size - window + 1), 0)
+    item = np.repeat(np.arange(len(size)), count)
+    start = found.first[item] + np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+    length = np.minimum(size, window)[item]
+    symbols, hashes = np.zeros((len(item), window), np.int32), np.zeros(len(item), np.uint64)
+    for k in range(window):
+        on = length > k
+        symbols[on, k] = number[start[on] + k] + 1
+        hashes = w.mix(hashes + symbols[:, k].astype(np.uint64) + np.uint64(1))
+    # Equal phrases lie side by side; a chance collision could only leave a phrase in twice, which changes no result.
+    order = np.lexsort((item, hashes))
+    symbols, item = symbols[order], item[order]
+    new = np.append(True, (symbols[1:] != symbols[:-1]).any(axis=1))[:len(item)]
+    once = new | np.append(True, np.diff(item) != 0)[:len(item)]
+    return Phrases(vocabulary, symbols[new], length[order][new], np.append(np.cumsum(once)[new] - 1, once.sum()), item[once],
+                   [None if x is None else str(x) for x in items.column("item_id").to_pylist()])
 
 
 def sort_suffixes(text: np.ndarray) -> np.ndarray:
@@ -189,7 +195,7 @@ def _search(wanted):
                     ends[t].append(int(found.ends[b] - at[t]))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(row, n), pa.array(np.diff(found.first)), pa.array(total[found.first[1:]] - total[found.first[:-1]]),
-                    pa.array([sorted({want.names[i] for i in items.get(t, ())}) for t in range(n)], pa.list_(pa.string())),
+                    pa.array([sorted({want.names[i] for i in items.get(t, ())} - {None}) for t in range(n)], pa.list_(pa.string())),
                     pa.array(begins, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))], schema=schema)
 
     return run
@@ -202,8 +208,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     of `window` words occurs in the text; begins and ends bound the hit words
     as byte offsets, neighbouring hits merged.  Letters A-Z count as a-z.  A
     null text has no words.  docs needs doc_id (long, unique) and text; items
-    needs item_id and text; an id on several rows is named once.  Test sets above item_bytes are searched for in
-    several passes, so what is broadcast stays bounded.
+    needs item_id and text; an id on several rows is named once,
+    and an item without an id counts as hit but is not named.  Test sets above item_bytes
+    are searched for in several passes, so what is broadcast stays bounded.
     """
     docs, sc = documents(docs), docs.sparkSession.sparkContext
     items = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))

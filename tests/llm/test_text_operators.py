@@ -117,26 +117,27 @@ def test_components_of_a_chain_and_a_star(spark):
 
 @pytest.mark.parametrize("item_bytes", [1 << 20, 900])
 def test_benchmark_phrases_are_found_where_they_stand(spark, docs, texts, item_bytes):
-    items = {1: texts[13][200:700], 2: None, 3: "...", 4: "One", 5: " ".join(words(texts[40])[5:9]), 6: lower(texts[13][200:500])}
+    items = [(1, texts[13][200:700]), (2, None), (3, "..."), (4, "One"), (5, " ".join(words(texts[40])[5:9])), (6, lower(texts[13][200:500])),
+             (6, texts[13][200:500]), (6, texts[15][:400]), (None, texts[17][:300])]
 
     def tokens(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
 
     wanted = collections.defaultdict(set)
-    for i, t in items.items():
+    for i, t in items:
         ws = tokens(t)
         for k in range(max(1, len(ws) - 9) if ws else 0):
-            wanted[tuple(ws[k:k + 10])].add(str(i))
+            wanted[tuple(ws[k:k + 10])] |= {str(i)} if i else set()
     want = {}
     for i, t in texts.items():
         ws, hit, names = tokens(t), set(), set()
         for size in {len(x) for x in wanted}:
             for k in range(len(ws) - size + 1):
-                if x := wanted.get(tuple(ws[k:k + size])):
+                if (x := wanted.get(tuple(ws[k:k + size]))) is not None:
                     hit.update(range(k, k + size))
                     names |= x
         want[i] = (len(ws), len(hit), sorted(names))
-    found = decontamination.find_contamination(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"), item_bytes=item_bytes)
+    found = decontamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"), item_bytes=item_bytes)
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == want
     cut = docs.select("doc_id", "text").join(found, "doc_id").select("doc_id", decontamination.without_spans().alias("left")).collect()
     assert {r.doc_id: len(tokens(r.left)) for r in cut} == {i: n - hit for i, (n, hit, _) in want.items()}
