@@ -17,8 +17,8 @@ a failure gives the same files:
   document is indexed in the batch its id is first met, and an id met again
   later is recorded as rejected, which removes its rows from the index view.
 
-Sources are any streaming DataFrame; :func:`table_stream` reads one Parquet
-table of a folder as a file stream.
+Sources are any streaming DataFrame; :func:`table_stream` reads the files that arrive in a
+folder, :func:`stored_table_stream` a table that is already there.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from passage_engine.functions.text import file_name
 from passage_engine.plans.build import ChunkParams, documents_from_manifest, index_rows_from_documents
 from passage_engine.plans.search import HIT_COLUMNS, search_index
+from passage_engine.session import read_table, table_path
 from passage_engine.sources.index_store import (
     INDEX_COLUMNS,
     INDEX_SCHEMA,
@@ -59,6 +60,16 @@ def table_stream(spark: SparkSession, folder: str, file_glob: str, schema=None,
     return r.parquet(folder)
 
 
+def stored_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream a named Parquet table of a folder of tables, stored as one file or as a folder of files.
+
+    Spark streams from a folder or from a pattern, not from the path of a file; the braces
+    make a pattern that only the table's own path matches.
+    """
+    schema = read_table(spark, tables_dir, name).schema
+    return spark.readStream.schema(schema).parquet(table_path(tables_dir, f"{{{name}}}"))
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -1,6 +1,8 @@
 """Streaming jobs over several arriving files, stopped and restarted."""
 
 import datetime as dt
+import glob
+import shutil
 
 from passage_engine.plans.build import ChunkParams, build_index_from_documents
 from passage_engine.plans.search import search_index
@@ -65,3 +67,14 @@ def test_manifest_stream_rejects_id_met_later(spark, scratch):
     assert [r.path for r in rep["missing"].collect()] == ["/c/missing.pdf"]
     assert [r.path for r in rep["errors"].collect()] == ["/c/bad.pdf"]
     assert [r.doc_id for r in rep["rejected"].collect()] == ["a.pdf"]
+
+
+def test_a_table_is_streamed_whole_from_one_file_or_many(spark, scratch):
+    rows = spark.range(6).withColumnRenamed("id", "line_no")
+    rows.repartition(3).write.parquet(f"{scratch}/many.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch}/parts")
+    shutil.copy(glob.glob(f"{scratch}/parts/*.parquet")[0], f"{scratch}/one.parquet")
+    for name in ("many", "one"):
+        sink = jobs.stored_table_stream(spark, scratch, name).writeStream.format("parquet").trigger(availableNow=True)
+        sink.option("checkpointLocation", f"{scratch}/ck-{name}").start(f"{scratch}/out-{name}").awaitTermination()
+        assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/out-{name}").collect()) == list(range(6))
