@@ -16,3 +16,9 @@ def test_records_of_every_file_are_indexed(spark, scratch):
     lines = [(i, 0, json.dumps({"doc_id": f"d{i}", "chunk_id": 0, "text": TEXT, "vec": [1.0, 0.5]})) for i in range(6)]
     _store(spark, scratch, "chunk_records", lines, "line_no long, shard int, line string")
     assert sorted(r.doc_id for r in table_jobs.streamed_records_index(spark, scratch).collect()) == [f"d{i}" for i in range(6)]
+
+
+def test_manifest_lines_of_every_file_are_indexed(spark, scratch):
+    _store(spark, scratch, "manifest_lines", [(i, f"/c/{i}.pdf") for i in range(6)], "line_no long, path string")
+    _store(spark, scratch, "pdf_files", [(i, f"/c/{i}.pdf", TEXT.encode()) for i in range(6)], "file_id long, path string, content binary")
+    assert sorted(r.doc_id for r in table_jobs.streamed_manifest_build(spark, scratch).collect()) == [f"{i}.pdf" for i in range(6)]
