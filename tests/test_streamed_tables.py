@@ -22,3 +22,11 @@ def test_manifest_lines_of_every_file_are_indexed(spark, scratch):
     _store(spark, scratch, "manifest_lines", [(i, f"/c/{i}.pdf") for i in range(6)], "line_no long, path string")
     _store(spark, scratch, "pdf_files", [(i, f"/c/{i}.pdf", TEXT.encode()) for i in range(6)], "file_id long, path string, content binary")
     assert sorted(r.doc_id for r in table_jobs.streamed_manifest_build(spark, scratch).collect()) == [f"{i}.pdf" for i in range(6)]
+
+
+def test_extractions_of_every_file_are_kept(spark, scratch):
+    day = dt.datetime(2024, 1, 1)
+    rows = [(i, f"/c/{i % 3}.pdf", f"text {i}", 1, day + dt.timedelta(days=i)) for i in range(6)]
+    _store(spark, scratch, "extracted_texts", rows, "extract_id long, path string, text string, n_pages int, extracted_at timestamp")
+    current = table_jobs.streamed_current_extractions(spark, scratch).collect()
+    assert sorted((r.path, r.extract_id, r.n_versions) for r in current) == [(f"/c/{i}.pdf", i + 3, 2) for i in range(3)]
