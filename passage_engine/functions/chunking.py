@@ -19,10 +19,12 @@ can be indexed, in time proportional to its length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ TAILS = ("stop", "slide")
 
 PIECE_TYPE = "array<struct<start:int,text:string>>"
 
+#: Bytes of text whose pieces a task holds at once, unless one text is longer.
+SLICE_BYTES = 4 << 20
+
 
 def check_chunk_params(window: int, overlap: int, tail: str) -> None:
     if window < 1:
@@ -54,19 +59,38 @@ def piece_spans(text: str, window: int, overlap: int, tail: str) -> list[tuple[i
     return spans
 
 
+def _cut(texts: pa.Array, window: int, overlap: int, tail: str) -> pa.Array:
+    starts, parts, counts = [], [], [0]
+    for text in texts:
+        text = text.as_py() or ""
+        spans = piece_spans(text, window, overlap, tail)
+        starts += [a for a, _ in spans]
+        parts += [text[a:b] for a, b in spans]
+        counts.append(len(starts))
+    rows = pa.StructArray.from_arrays([pa.array(np.array(starts, np.int32)), pa.array(parts, pa.string())], ["start", "text"])
+    return pa.ListArray.from_arrays(pa.array(np.array(counts, np.int32)), rows)
+
+
+def cut_in_slices(batches: Iterator[pa.Array], window: int, overlap: int, tail: str) -> Iterator[pa.Array]:
+    """The pieces of every text, in arrays made from about ``SLICE_BYTES`` of text each.
+
+    A batch can hold thousands of long texts, so its pieces are handed on
+    while it is cut, never held all at once.
+    """
+    for texts in batches:
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        end, first = np.cumsum(sizes), 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(end, end[first] - sizes[first] + SLICE_BYTES, "right")))
+            yield _cut(texts.slice(first, last - first), window, overlap, tail)
+            first = last
+
+
 @lru_cache(maxsize=None)
 def _cutter(window: int, overlap: int, tail: str):
     @F.arrow_udf(PIECE_TYPE)
-    def pieces(texts: pa.Array) -> pa.Array:
-        starts, parts, counts = [], [], [0]
-        for text in texts:
-            text = text.as_py() or ""
-            spans = piece_spans(text, window, overlap, tail)
-            starts += [a for a, _ in spans]
-            parts += [text[a:b] for a, b in spans]
-            counts.append(len(starts))
-        rows = pa.StructArray.from_arrays([pa.array(np.array(starts, np.int32)), pa.array(parts, pa.string())], ["start", "text"])
-        return pa.ListArray.from_arrays(pa.array(np.array(counts, np.int32)), rows)
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return cut_in_slices(batches, window, overlap, tail)
 
     return pieces
 

@@ -2,12 +2,13 @@
 
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from passage_engine.functions.chunking import piece_spans
+from passage_engine.functions.chunking import SLICE_BYTES, cut_in_slices, piece_spans
 from passage_engine.operators.chunking import chunk_documents, chunk_stats, chunk_table, normalize_text
 
 
@@ -97,3 +98,12 @@ def test_a_long_text_is_cut_in_one_task(spark):
     df = spark.createDataFrame([("d", 12_000_000)], "doc_id string, n int").selectExpr("doc_id", "repeat('Made up. ', n div 9) as text")
     last = chunk_documents(df, ["doc_id"]).orderBy("start", ascending=False).first()
     assert last.start + len(last.text) == 12_000_000 // 9 * 9 - 1
+
+
+def test_pieces_of_a_large_batch_are_handed_on_in_slices():
+    texts = ["ab. " * (SLICE_BYTES // 12), None, "", "é" * SLICE_BYTES, "short. text"] * 3
+    arrays = list(cut_in_slices(iter([pa.array(texts), pa.array([], pa.string())]), 1400, 200, "stop"))
+    held = [sum(len(p["text"].encode()) for pieces in a.to_pylist() for p in pieces) for a in arrays]
+    assert len(arrays) > 5 and max(held) < 3 * SLICE_BYTES
+    got = [[(p["start"], p["start"] + len(p["text"])) for p in pieces] for a in arrays for pieces in a.to_pylist()]
+    assert got == [piece_spans(t or "", 1400, 200, "stop") for t in texts]
