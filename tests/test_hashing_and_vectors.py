@@ -2,11 +2,12 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from passage_engine.functions.hashing import java_string_hash
-from passage_engine.operators.embedding import HashingEmbedder
+from passage_engine.operators.embedding import SLICE_ROWS, HashingEmbedder, dense_in_slices
 from passage_engine.operators.records import assign_shard, normalize_vectors
 from passage_engine.operators.search import shard_candidates, shard_top_k, similarity_join, top_k_hits
 
@@ -75,3 +76,10 @@ def test_scores_and_top_k(spark, metric, scores, top3):
 @pytest.mark.parametrize("k,kept", [(1, 3), (10, 30), (85, 255), (86, 256), (300, 300)])
 def test_shard_candidate_counts(spark, k, kept):
     assert spark.range(1).select(shard_candidates(F.lit(k))).first()[0] == kept
+
+
+def test_vectors_of_a_large_batch_are_handed_on_in_slices():
+    codes = [[1, -2, 1], [], None, [-3]] * SLICE_ROWS
+    arrays = list(dense_in_slices(iter([pa.array(codes, pa.list_(pa.int32())), pa.array([], pa.list_(pa.int32()))]), 3))
+    assert max(map(len, arrays)) == SLICE_ROWS
+    assert [v for a in arrays for v in a.to_pylist()] == [[2, -1, 0], [0, 0, 0], [0, 0, 0], [0, 0, -1]] * SLICE_ROWS
