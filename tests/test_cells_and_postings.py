@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from passage_engine.operators import ivf
+from passage_engine.operators import ivf, stats
 
 
 def _means(points, centres):
@@ -21,3 +21,12 @@ def test_centres_settle_as_if_all_points_were_read_each_time(spark):
     for held in (60, 600):
         centres, n = ivf.settle_centres(units, points[:5].astype(np.float64), 1e-9, near_borders=held)
         assert np.abs(centres - want).max() < 1e-8 and n.tolist() == members.tolist()
+
+
+def test_token_counts_are_dealt_to_more_tasks_as_texts_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(stats, "POSTED_ROWS", 2)
+    rows = spark.createDataFrame([(f"d{i // 2}", i % 2, "one two One") for i in range(40)] + [("d0", 0, "one")], "doc_id string, chunk_id int, text string")
+    found = stats.term_postings(rows)
+    assert found.rdd.getNumPartitions() == 21
+    counts = {(r.token, r.doc_id, r.chunk_id): r.tf for r in found.collect()}
+    assert len(counts) == 80 and counts["one", "d0", 0] == 3 and counts["one", "d1", 0] == 2
