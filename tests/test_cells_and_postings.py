@@ -1,8 +1,12 @@
 """Work that must not grow faster than the table: cell training, token counts, search of a document table.  All rows are made up."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from passage_engine.operators import ivf, stats
+from passage_engine.operators.embedding import HashingEmbedder
+from passage_engine.plans.build import ChunkParams
+from passage_engine.plans.search import search_documents
 
 
 def _means(points, centres):
@@ -30,3 +34,20 @@ def test_token_counts_are_dealt_to_more_tasks_as_texts_grow_in_number(spark, mon
     assert found.rdd.getNumPartitions() == 21
     counts = {(r.token, r.doc_id, r.chunk_id): r.tf for r in found.collect()}
     assert len(counts) == 80 and counts["one", "d0", 0] == 3 and counts["one", "d1", 0] == 2
+
+
+def test_documents_are_embedded_once_for_a_search(spark):
+    embedded = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        embedded.add(int(text.startswith("lorem")))
+        return text
+
+    class Counting(HashingEmbedder):
+        def embed(self, df, text_col="text", vec_col="vec", batch_size=None):
+            return super().embed(df.withColumn("_counted", F.udf(counted)(text_col)), "_counted", vec_col, batch_size).drop("_counted")
+
+    docs = spark.createDataFrame([(i, f"lorem ipsum dolor sit amet number {i} of a few") for i in range(12)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "number 3 of a few")], "item_id long, text string")
+    assert search_documents(docs, asked, 2, ChunkParams(embedder=Counting(64), metric="cosine")).count() == 2
+    assert embedded.value == 12
